@@ -25,8 +25,14 @@ from tickboard.sources import sinks
 DEFAULT_DELAY = "10 seconds"
 
 
-def _watermarked_ticks(ticks: DataFrame, delay: str) -> DataFrame:
-    return valid_ticks(ticks).select("ts", "symbol", "price").withWatermark("ts", delay)
+def _watermarked_ticks(ticks: DataFrame, delay: str | None) -> DataFrame:
+    """Valid ticks with a watermark on ``ts``; ``delay=None`` keeps the watermark the stream has.
+
+    Ticks parsed from a message stream inherit the watermark set on the publish
+    time for de-duplication, and Spark allows one watermark per column lineage.
+    """
+    out = valid_ticks(ticks).select("ts", "symbol", "price")
+    return out if delay is None else out.withWatermark("ts", delay)
 
 
 def start_leaderboard(
@@ -35,7 +41,7 @@ def start_leaderboard(
     checkpoint: str,
     horizons: Sequence[tuple[int, int, str]] = boards.HORIZONS,
     n: int = boards.TOP_N,
-    delay: str = DEFAULT_DELAY,
+    delay: str | None = DEFAULT_DELAY,
     price_scale: int | None = boards.EXACT_SCALE,
     available_now: bool = True,
 ) -> StreamingQuery:
@@ -56,7 +62,7 @@ def start_hopping_mean(
     checkpoint: str,
     size: int = 60,
     slide: int = 10,
-    delay: str = DEFAULT_DELAY,
+    delay: str | None = DEFAULT_DELAY,
     price_scale: int | None = boards.EXACT_SCALE,
     available_now: bool = True,
 ) -> StreamingQuery:
@@ -77,7 +83,7 @@ def start_top_price(
     checkpoint: str,
     size: int = boards.TOP_PRICE_WINDOW,
     tag: str = boards.TOP_PRICE_TAG,
-    delay: str = DEFAULT_DELAY,
+    delay: str | None = DEFAULT_DELAY,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Append the highest-priced tick per tumbling window, each window once."""
