@@ -1,0 +1,265 @@
+"""Windowed stream results whose late rows are judged against the current watermark.
+
+A micro-batch's watermark is the greatest event time of all earlier batches
+minus the allowed delay. A row counts towards a window only when the window's
+end is after the watermark of the batch the row arrives in; a window is emitted
+once, in the first batch whose watermark reaches its end.
+
+Spark's built-in streaming aggregation checks late input against the
+watermark of the previous micro-batch, so rows of a window that closes in the
+current batch still count there. These operators apply the rule above exactly:
+
+1. ``mapInPandas`` reduces each input partition to one row per window (and
+   symbol) — the map-side combine of a hash aggregate, with no shuffle — plus
+   one marker row carrying the partition's greatest event time. Hopping windows
+   are built from panes of gcd(size, slide), so a tick is reduced before it is
+   repeated into windows.
+2. The watermark is set on the marker column only. Window rows carry a null
+   there, so Spark's own late-row filter never drops them, while the watermark
+   still follows the greatest event time of every tick.
+3. ``applyInPandasWithState`` keyed by window (and symbol) merges the partial
+   rows into state, drops rows of windows already closed by the current
+   watermark, and emits each window when its event-time timeout fires.
+
+Only the reduced rows are shuffled, and the state holds one small row per open
+window (and symbol), so a hot symbol or window costs one row per input partition.
+"""
+
+from collections.abc import Iterator, Sequence
+from math import gcd
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from tickboard.functions.prices import units_mean
+
+_US = 1_000_000
+_MARK = "_event"
+
+_TOP_PARTIAL = "end_ms long, symbol string, price double, _event_us long"
+_TOP_STATE = "price double, symbol string"
+_TOP_OUT = "end_ms long, symbol string, price double"
+
+_SUM_PARTIAL = (
+    "aggregation_type string, start_ms long, end_ms long, symbol string, "
+    "units long, n long, _event_us long"
+)
+_SUM_STATE = "units long, n long"
+_SUM_OUT = "aggregation_type string, start_ms long, end_ms long, symbol string, units long, n long"
+
+
+def _marker(columns: Sequence[str], event_us: int) -> pd.DataFrame:
+    row = {c: [None] for c in columns}
+    row["_event_us"] = [int(event_us)]
+    return pd.DataFrame(row)
+
+
+def _best(frame: pd.DataFrame) -> pd.DataFrame:
+    """One row per window: highest price, equal prices to the smallest symbol."""
+    ordered = frame.sort_values(["end_ms", "price", "symbol"], ascending=[True, False, True], kind="mergesort")
+    return ordered.drop_duplicates("end_ms", keep="first")
+
+
+def _top_partial(size: int):
+    size_us = size * _US
+
+    def reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best, latest = None, None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            ts = pdf["ts_us"].to_numpy(dtype=np.int64)
+            latest = int(ts.max()) if latest is None else max(latest, int(ts.max()))
+            frame = pd.DataFrame(
+                {
+                    "end_ms": (ts // size_us + 1) * size_us // 1000,
+                    "symbol": pdf["symbol"].to_numpy(dtype=object),
+                    "price": pdf["price"].to_numpy(dtype=np.float64),
+                }
+            )
+            best = _best(frame if best is None else pd.concat([best, frame], ignore_index=True))
+        if latest is None:
+            return
+        best = best.assign(_event_us=pd.array([None] * len(best), dtype="Int64"))
+        yield best[["end_ms", "symbol", "price", "_event_us"]]
+        yield _marker(["end_ms", "symbol", "price"], latest)
+
+    return reduce
+
+
+def _merge_top(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    end_ms = key[0]
+    if pd.isna(end_ms):
+        return
+    end_ms = int(end_ms)
+    if state.hasTimedOut:
+        price, symbol = state.get
+        state.remove()
+        yield pd.DataFrame({"end_ms": [end_ms], "symbol": [symbol], "price": [price]})
+        return
+    if end_ms <= state.getCurrentWatermarkMs():
+        # The window closed before this batch: its rows are late and dropped.
+        if state.exists:
+            price, symbol = state.get
+            state.remove()
+            yield pd.DataFrame({"end_ms": [end_ms], "symbol": [symbol], "price": [price]})
+        return
+    frames = [pdf[["end_ms", "symbol", "price"]] for pdf in batches]
+    if state.exists:
+        price, symbol = state.get
+        frames.append(pd.DataFrame({"end_ms": [end_ms], "symbol": [symbol], "price": [price]}))
+    top = _best(pd.concat(frames, ignore_index=True)).iloc[0]
+    state.update((float(top["price"]), str(top["symbol"])))
+    state.setTimeoutTimestamp(end_ms - 1)
+
+
+def _watermarked(partial: DataFrame, delay: str) -> DataFrame:
+    return partial.withColumn(_MARK, F.timestamp_micros("_event_us")).withWatermark(_MARK, delay)
+
+
+def _window(start_ms, end_ms) -> F.Column:
+    return F.struct(F.timestamp_millis(start_ms).alias("start"), F.timestamp_millis(end_ms).alias("end"))
+
+
+def closed_top_tick(ticks: DataFrame, size: int, delay: str) -> DataFrame:
+    """Stream of window, symbol, price: the highest-priced tick per closed tumbling window.
+
+    ``ticks`` are valid ticks (``ts``, ``symbol``, ``price``) with no watermark.
+    """
+    size = int(size)
+    rows = ticks.select(F.unix_micros("ts").alias("ts_us"), "symbol", "price")
+    partial = _watermarked(rows.mapInPandas(_top_partial(size), _TOP_PARTIAL), delay)
+    merged = partial.groupBy("end_ms").applyInPandasWithState(
+        _merge_top, _TOP_OUT, _TOP_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    )
+    return merged.select(
+        _window(F.col("end_ms") - F.lit(size * 1000), F.col("end_ms")).alias("window"), "symbol", "price"
+    )
+
+
+def _units(price: np.ndarray, scale: int) -> np.ndarray:
+    """Prices as whole ``10**-scale`` units, half up, as ``price_units`` computes them."""
+    return np.floor(price * (10.0**scale) + 0.5).astype(np.int64)
+
+
+def _sum_partial(horizons: Sequence[tuple[int, int, str]], scale: int):
+    pane_us = 0
+    for size, slide, _ in horizons:
+        pane_us = gcd(pane_us, gcd(size, slide))
+    pane_us *= _US
+
+    def windows(panes: pd.DataFrame) -> pd.DataFrame:
+        start = panes["pane"].to_numpy(dtype=np.int64)
+        out = []
+        for size, slide, tag in horizons:
+            size_us, slide_us = size * _US, slide * _US
+            # Windows [k*slide, k*slide + size) holding the pane: k_min..k_max.
+            k_max = start // slide_us
+            k_min = (start - size_us) // slide_us + 1
+            count = k_max - k_min + 1
+            at = np.repeat(np.arange(len(start)), count)
+            offset = np.arange(int(count.sum())) - np.repeat(np.cumsum(count) - count, count)
+            first = (np.repeat(k_min, count) + offset) * slide_us
+            out.append(
+                pd.DataFrame(
+                    {
+                        "aggregation_type": tag,
+                        "start_ms": first // 1000,
+                        "end_ms": (first + size_us) // 1000,
+                        "symbol": panes["symbol"].to_numpy(dtype=object)[at],
+                        "units": panes["units"].to_numpy(dtype=np.int64)[at],
+                        "n": panes["n"].to_numpy(dtype=np.int64)[at],
+                    }
+                )
+            )
+        keys = ["aggregation_type", "start_ms", "end_ms", "symbol"]
+        return pd.concat(out, ignore_index=True).groupby(keys, as_index=False, sort=False)[["units", "n"]].sum()
+
+    def reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        panes, latest = None, None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            ts = pdf["ts_us"].to_numpy(dtype=np.int64)
+            latest = int(ts.max()) if latest is None else max(latest, int(ts.max()))
+            frame = pd.DataFrame(
+                {
+                    "symbol": pdf["symbol"].to_numpy(dtype=object),
+                    "pane": ts // pane_us * pane_us,
+                    "units": _units(pdf["price"].to_numpy(dtype=np.float64), scale),
+                    "n": np.ones(len(ts), dtype=np.int64),
+                }
+            )
+            if panes is not None:
+                frame = pd.concat([panes, frame], ignore_index=True)
+            panes = frame.groupby(["symbol", "pane"], as_index=False, sort=False)[["units", "n"]].sum()
+        if latest is None:
+            return
+        out = windows(panes)
+        out["_event_us"] = pd.array([None] * len(out), dtype="Int64")
+        yield out
+        yield _marker([c for c in out.columns if c != "_event_us"], latest)
+
+    return reduce
+
+
+def _merge_sums(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    tag, start_ms, end_ms, symbol = key
+    if pd.isna(end_ms):
+        return
+    start_ms, end_ms = int(start_ms), int(end_ms)
+
+    def row(units: int, n: int) -> pd.DataFrame:
+        return pd.DataFrame(
+            {
+                "aggregation_type": [tag],
+                "start_ms": [start_ms],
+                "end_ms": [end_ms],
+                "symbol": [symbol],
+                "units": [units],
+                "n": [n],
+            }
+        )
+
+    if state.hasTimedOut:
+        units, n = state.get
+        state.remove()
+        yield row(units, n)
+        return
+    if end_ms <= state.getCurrentWatermarkMs():
+        # The window closed before this batch: its rows are late and dropped.
+        if state.exists:
+            units, n = state.get
+            state.remove()
+            yield row(units, n)
+        return
+    units, n = state.get if state.exists else (0, 0)
+    for pdf in batches:
+        units += int(pdf["units"].sum())
+        n += int(pdf["n"].sum())
+    state.update((units, n))
+    state.setTimeoutTimestamp(end_ms - 1)
+
+
+def closed_window_means(
+    ticks: DataFrame, horizons: Sequence[tuple[int, int, str]], delay: str, price_scale: int
+) -> DataFrame:
+    """Stream of symbol, window, average, aggregation_type per closed hopping window.
+
+    ``horizons`` are (size, slide, tag) in seconds; means are exact unit sums at
+    ``price_scale`` decimals. ``ticks`` are valid ticks with no watermark.
+    """
+    rows = ticks.select(F.unix_micros("ts").alias("ts_us"), "symbol", "price")
+    partial = _watermarked(rows.mapInPandas(_sum_partial(list(horizons), int(price_scale)), _SUM_PARTIAL), delay)
+    merged = partial.groupBy("aggregation_type", "start_ms", "end_ms", "symbol").applyInPandasWithState(
+        _merge_sums, _SUM_OUT, _SUM_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    )
+    return merged.select(
+        "symbol",
+        _window(F.col("start_ms"), F.col("end_ms")).alias("window"),
+        units_mean(F.col("units"), F.col("n"), price_scale).alias("average"),
+        "aggregation_type",
+    )

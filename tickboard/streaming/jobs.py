@@ -21,6 +21,7 @@ from tickboard.operators.ticks import keep_symbols, valid_ticks
 from tickboard.operators.windows import mean_by_symbol, windowed_mean, windowed_means
 from tickboard.plans import boards
 from tickboard.sources import sinks
+from tickboard.streaming.closing import closed_top_tick, closed_window_means
 
 DEFAULT_DELAY = "10 seconds"
 
@@ -44,9 +45,21 @@ def start_leaderboard(
     delay: str | None = DEFAULT_DELAY,
     price_scale: int | None = boards.EXACT_SCALE,
     available_now: bool = True,
+    exact_lateness: bool = False,
 ) -> StreamingQuery:
-    """Append top-``n`` mean rows of every horizon to one table, each window once."""
-    tagged = windowed_means(_watermarked_ticks(ticks, delay), horizons, price_scale)
+    """Append top-``n`` mean rows of every horizon to one table, each window once.
+
+    With ``exact_lateness`` a row is dropped when its window closed by the
+    watermark of the batch it arrives in (see ``tickboard.streaming.closing``);
+    this needs ``delay`` and an exact ``price_scale``. Otherwise Spark's
+    aggregation judges lateness by the previous batch's watermark.
+    """
+    if exact_lateness:
+        if delay is None or price_scale is None:
+            raise ValueError("exact lateness needs a watermark delay and a price scale")
+        tagged = closed_window_means(valid_ticks(ticks), horizons, delay, price_scale)
+    else:
+        tagged = windowed_means(_watermarked_ticks(ticks, delay), horizons, price_scale)
     return sinks.start_append(
         tagged,
         target,
@@ -85,9 +98,18 @@ def start_top_price(
     tag: str = boards.TOP_PRICE_TAG,
     delay: str | None = DEFAULT_DELAY,
     available_now: bool = True,
+    exact_lateness: bool = False,
 ) -> StreamingQuery:
-    """Append the highest-priced tick per tumbling window, each window once."""
-    best = top_tick(_watermarked_ticks(ticks, delay), size)
+    """Append the highest-priced tick per tumbling window, each window once.
+
+    ``exact_lateness`` as for ``start_leaderboard``.
+    """
+    if exact_lateness:
+        if delay is None:
+            raise ValueError("exact lateness needs a watermark delay")
+        best = closed_top_tick(valid_ticks(ticks).select("ts", "symbol", "price"), size, delay)
+    else:
+        best = top_tick(_watermarked_ticks(ticks, delay), size)
     return sinks.start_append(
         best,
         target,
