@@ -24,3 +24,19 @@ def work_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the working folder for one run of the job ``name``."""
     return os.path.join(work_dir(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Use the RocksDB state store for streaming state unless the session names a provider.
+
+    Hopping-window state holds a row per open window and symbol (90 per tick for
+    15-minute windows every 10 s). The default provider keeps every loaded version
+    in the JVM heap; RocksDB keeps state off-heap and on local disk. A restarted
+    query keeps the provider recorded in its checkpoint.
+    """
+    if spark.conf.get(STATE_STORE, None) is None:
+        spark.conf.set(STATE_STORE, ROCKSDB_STATE_STORE)

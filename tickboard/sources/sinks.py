@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tickboard.session import prefer_rocksdb_state
+
 
 def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Append a bounded result to the Parquet table at ``path``."""
@@ -61,6 +63,7 @@ def start_append(
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Start a streaming query appending ``df`` (optionally transformed per batch) to ``path``."""
+    prefer_rocksdb_state(df.sparkSession)
     writer = (
         df.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
@@ -81,6 +84,7 @@ def start_complete(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start a streaming aggregation in complete mode, rewriting ``path`` in full per batch."""
+    prefer_rocksdb_state(df.sparkSession)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform is not None else batch
