@@ -9,12 +9,16 @@ from tickboard.functions.envelopes import encode_envelope
 def encode_quotes(ticks: DataFrame) -> DataFrame:
     """ts, value: one envelope per distinct ``ts`` of valid ticks.
 
-    Repeats of one (ts, symbol) appear once, with the highest price. One group
-    holds the quotes of a single instant, so it is bounded by the number of
-    symbols. On a stream, an envelope is emitted once the watermark passes its
-    ``ts``, so ticks of one instant arriving in different batches still end in
-    one message.
+    Repeats of one (ts, symbol) appear once, with the highest price. On bounded
+    input they are reduced before the per-instant grouping, so one group holds
+    at most one quote per symbol. On a stream, an envelope is emitted once the
+    watermark passes its ``ts``, so ticks of one instant arriving in different
+    batches still end in one message.
     """
+    if not ticks.isStreaming:
+        # Repeats collapse in a map-side-combined aggregate first, so a
+        # repeated instant ships one row per symbol, not every copy.
+        ticks = ticks.groupBy("ts", "symbol").agg(F.max("price").alias("price"))
     items = F.sort_array(
         F.collect_list(F.struct(F.col("symbol"), F.negative(F.col("price")).alias("neg")))
     )
