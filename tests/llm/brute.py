@@ -62,3 +62,29 @@ def near_duplicate_components(docs, size=5, least=0.75):
             a, b = top(a), top(b)
             up[max(a, b)] = min(a, b)
     return {i: (len(s), top(i)) for i, s in sets.items()}
+
+
+def benchmark_words(docs, items, length):
+    """doc_id -> (words, hit words, sorted ids of the items whose windows occur)."""
+    word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+
+    def split(t):
+        return word.findall("".join(c.lower() if "A" <= c <= "Z" else c for c in t or ""))
+
+    windows = defaultdict(set)
+    for i, t in items:
+        w = split(t)
+        n = min(length, len(w))
+        for a in range(len(w) - n + 1 if n else 0):
+            windows[tuple(w[a : a + n])].add(i)
+    sizes = {len(w) for w in windows}
+    out = {}
+    for i, t in docs:
+        w, hit, names = split(t), set(), set()
+        for n in sizes:
+            for a in range(len(w) - n + 1):
+                if found := windows.get(tuple(w[a : a + n])):
+                    hit.update(range(a, a + n))
+                    names |= found
+        out[i] = (len(w), len(hit), sorted(str(x) for x in names if x is not None))
+    return out

@@ -54,7 +54,7 @@ def texts_of(column: pa.Array) -> Texts:
     return Texts(data[bounds[0] : bounds[-1]], bounds - bounds[0])
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = 500_000) -> Iterator[pa.RecordBatch]:
     """Cuts batches into runs of rows with about `size` bytes of text, so memory stays bounded."""
     for batch in batches:
         lengths = np.asarray(pc.binary_length(batch.column(text)).fill_null(0), dtype=np.int64)
@@ -72,10 +72,29 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def powers(n: int) -> np.ndarray:
-    out = np.full(max(n, 1), _MULTIPLIER, dtype=np.uint64)
-    out[0] = 1
-    return np.cumprod(out, dtype=np.uint64)
+class _Powers:
+    """Powers of the multiplier and of its inverse, grown as texts need them."""
+
+    def __init__(self) -> None:
+        self.up = self.down = np.ones(1, dtype=np.uint64)
+
+    def get(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        if len(self.up) < n:
+            size = max(2 * len(self.up), n)
+            self.up, self.down = (
+                np.cumprod(np.append(np.uint64(1), np.full(size - 1, factor, np.uint64)), dtype=np.uint64)
+                for factor in (int(_MULTIPLIER), pow(int(_MULTIPLIER), -1, 2**64))
+            )
+        return self.up[:n], self.down[:n]
+
+
+_POWERS = _Powers()
+
+
+def lower_ascii(texts: Texts) -> Texts:
+    """The same texts with A-Z as a-z."""
+    upper = (texts.data >= 0x41) & (texts.data <= 0x5A)
+    return Texts(texts.data + upper.astype(np.uint8) * np.uint8(0x20), texts.bounds)
 
 
 def words_of(texts: Texts, table: np.ndarray) -> Words:
@@ -97,7 +116,7 @@ def words_of(texts: Texts, table: np.ndarray) -> Words:
     where = np.flatnonzero(inside)
     firsts = np.cumsum(lengths) - lengths
     place = np.arange(len(where)) - np.repeat(firsts, lengths)
-    values = _BYTE_VALUES[data[where]] * powers(int(lengths.max()))[place]
+    values = _BYTE_VALUES[data[where]] * _POWERS.get(int(lengths.max()))[0][place]
     hashes = mix(np.add.reduceat(values, firsts) + lengths.astype(np.uint64))
     return Words(starts, ends, np.searchsorted(starts, bounds), hashes)
 
@@ -106,23 +125,23 @@ def byte_values(data: np.ndarray) -> np.ndarray:
     return _BYTE_VALUES[data]
 
 
-def runs_hash(values: np.ndarray, k: int) -> np.ndarray:
-    """The hash of each k consecutive values, by doubling; shorter than `values` by k - 1."""
-    n = len(values) - k + 1
-    if n <= 0:
-        return np.zeros(0, np.uint64)
-    total, power, done, size, step = None, np.uint64(1), 0, 1, _MULTIPLIER
-    while True:
-        if k & size:
-            part = values[done : done + n] * power
-            total = part if total is None else total + part
-            done += size
-            power = np.uint64(int(power) * int(step) % 2**64)
-        if size * 2 > k:
-            return mix(total)
-        values = values[:-size] + values[size:] * step
-        step = np.uint64(int(step) * int(step) % 2**64)
-        size *= 2
+def prefix_sums(values: np.ndarray) -> np.ndarray:
+    """Running sums from which `range_hash` gets the hash of any range of values."""
+    sums = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * _POWERS.get(len(values))[0], out=sums[1:])
+    return sums
+
+
+def range_hash(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    return mix((sums[end] - sums[start]) * _POWERS.get(len(sums))[1][start])
+
+
+def runs_hash(values: np.ndarray, k: int, mixed: bool = True) -> np.ndarray:
+    """The hash of each k consecutive values; shorter than `values` by k - 1."""
+    n = max(len(values) - k + 1, 0)
+    sums = prefix_sums(values)
+    out = (sums[k:] - sums[:n]) * _POWERS.get(n)[1] if n else np.zeros(0, np.uint64)
+    return mix(out) if mixed else out
 
 
 def sliding_min(values: np.ndarray, w: int) -> np.ndarray:
