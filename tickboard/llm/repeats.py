@@ -27,6 +27,8 @@ from tickboard.llm.arrays import (
     WHITE_SPACE,
     byte_values,
     mix,
+    prefix_sums,
+    range_hash,
     runs_hash,
     slices,
     sliding_min,
@@ -72,11 +74,10 @@ class Windows:
     def runs(self, column: pa.Array) -> tuple[np.ndarray, Runs]:
         """The bytes of all texts and the runs of windows in them."""
         texts, values, bounds, starts, ends = self.items(column)
-        whole = runs_hash(values, self.length)
-        grams = runs_hash(values, self.anchor)
+        grams = runs_hash(values, self.anchor, mixed=False)
         packed = (grams & ~_PLACE) | (np.arange(len(grams), dtype=np.uint64) & _PLACE)
         least = sliding_min(packed, self.length - self.anchor + 1)
-        at = np.flatnonzero(whole_windows(bounds, self.length, len(whole)))
+        at = np.flatnonzero(whole_windows(bounds, self.length, len(least)))
         place = at + (((least[at] & _PLACE).astype(np.int64) - at) & int(_PLACE))
         new = np.ones(len(at), dtype=bool)
         new[1:] = (place[1:] != place[:-1]) | (at[1:] != at[:-1] + 1)
@@ -85,9 +86,9 @@ class Windows:
         start = at[first]
         end = start + count - 1
         row = np.searchsorted(bounds, start, side="right") - 1
-        passage = mix(whole[start] ^ mix(whole[end] + count.astype(np.uint64)))
+        passage = range_hash(prefix_sums(values), start, end + self.length) + count.astype(np.uint64)
         low, high = (starts[start], ends[end + self.length - 1]) if len(start) else (start, start)
-        return texts.data, Runs(row, start - bounds[row], count, grams[place[first]], passage, low, high)
+        return texts.data, Runs(row, start - bounds[row], count, mix(grams[place[first]]), passage, low, high)
 
 
 def _select(df: DataFrame, windows: Windows, schema: str, pick: Callable) -> DataFrame:
@@ -139,19 +140,22 @@ def shared_windows(
     found: DataFrame,
     windows: Windows,
     solve: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    undecided: Column,
     shared: Column,
     most: int,
     name: str,
 ) -> DataFrame:
     """Per distinct passage: first_doc, copies, and `marks`, the windows that other passages share.
 
+    `undecided` is an aggregate over the passages of a key; where it is false, no marks are needed.
     `solve` gets (key, passage, first_doc, body) with the rows of a key together, and returns
     (key, passage, marks). For keys with more than `most` passages, `shared` decides from
     first_doc and, over all passages that hold the window, least_doc and holders.
     """
     distinct = found.groupBy("key", "passage").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("copies"))
     distinct = settle(distinct, name)
-    several = distinct.groupBy("key").agg(F.count("*").alias("passages")).where("passages > 1")
+    several = distinct.groupBy("key").agg(F.count("*").alias("passages"), undecided.alias("undecided"))
+    several = several.where("passages > 1 and undecided").drop("undecided")
     open_ = distinct.join(several, "key")
     wanted = KeyFilter(open_, F.col("passage").bitwiseXOR(F.coalesce("first_doc", F.lit(0))))
 
@@ -192,7 +196,7 @@ def shared_windows(
     many = many.mapInArrow(each, "key long, passage long, first_doc long, window long, mark int")
     holders = many.groupBy("window").agg(F.min("first_doc").alias("least_doc"), F.count("*").alias("holders"))
     counted = many.join(holders, "window").where(shared).groupBy("key", "passage").agg(F.collect_list("mark").alias("marks"))
-    return distinct.join(solved.unionByName(counted), ["key", "passage"], "left")
+    return settle(distinct.join(solved.unionByName(counted), ["key", "passage"], "left"), name)
 
 
 def covered_spans(found: DataFrame, passages_: DataFrame, whole: Column) -> DataFrame:

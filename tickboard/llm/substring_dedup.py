@@ -119,7 +119,9 @@ def drop_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     windows = Windows(length, max(1, length // 4), words=True)
     texts = keyed_texts(docs)
     found = passages(texts, windows, "repeated-words")
-    known = shared_windows(texts, found, windows, _earlier(length), F.col("least_doc") < F.col("first_doc"), MOST_PASSAGES, "word-passages")
+    undecided = F.min("first_doc") < F.max("first_doc")
+    earlier = F.col("least_doc") < F.col("first_doc")
+    known = shared_windows(texts, found, windows, _earlier(length), undecided, earlier, MOST_PASSAGES, "word-passages")
     spans = covered_spans(found, known, F.col("doc_id") > F.col("first_doc"))
 
     def cut(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

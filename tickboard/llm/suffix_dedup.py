@@ -26,33 +26,55 @@ TRIGGER, PHRASE = 8, 32
 #: Passages of one anchor in one suffix array; anchors with more are settled by window hashes.
 MOST_PASSAGES = 20_000
 #: Bytes of passages that a task sorts at a time; an anchor's passages stay together.
-SORTED_BYTES = 4_000_000
-
-
-def _ranks(*keys: np.ndarray) -> np.ndarray:
-    """The dense rank, from 1, of each row of keys; the first key counts most."""
-    order = np.lexsort(keys[::-1])
-    new = np.zeros(len(order), dtype=bool)
-    for key in keys:
-        new[1:] |= key[order[1:]] != key[order[:-1]]
-    out = np.empty(len(order), dtype=np.int64)
-    out[order] = np.cumsum(new) + 1
-    return out
-
-
-def suffix_ranks(symbols: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The rank of each suffix, read up to its own end; equal suffixes have equal ranks."""
-    place = np.arange(len(symbols))
-    ranks, size, longest = _ranks(symbols), 1, int((ends - place).max(initial=0))
-    while size < longest:
-        after = np.zeros(len(ranks), dtype=np.int64)
-        inside = place + size < ends
-        after[inside] = ranks[place[inside] + size]
-        ranks = _ranks(ranks, after)
+SORTED_BYTES = 1_000_000
+
+
+def _heads(keys: np.ndarray) -> np.ndarray:
+    """Per place of sorted keys, the first place with an equal key."""
+    new = np.ones(len(keys), dtype=bool)
+    new[1:] = keys[1:] != keys[:-1]
+    return np.maximum.accumulate(np.where(new, np.arange(len(keys)), 0))
+
+
+def suffix_ranks(first: np.ndarray, ends: np.ndarray, size: int = 1) -> np.ndarray:
+    """The rank of each suffix, read up to its own end; equal suffixes have equal ranks.
+
+    `first` orders the suffixes by `size` symbols. Each round doubles the symbols that count and
+    sorts only suffixes that still share a rank and go on.
+    """
+    order = np.argsort(first)
+    heads = _heads(first[order])
+    ranks = np.empty(len(first), dtype=np.int64)
+    ranks[order] = heads + 1
+    shared = np.bincount(heads, minlength=len(first) + 1)
+    rest = order[shared[heads] > 1]
+    while len(rest):
+        after = np.zeros(len(rest), dtype=np.int64)
+        inside = rest + size < ends[rest]
+        after[inside] = ranks[rest[inside] + size]
+        pairs = ranks[rest] * (len(ranks) + 1) + after
+        order = np.argsort(pairs)
+        rest, pairs, after = rest[order], pairs[order], after[order]
+        heads = _heads(pairs)
+        ranks[rest] += heads - _heads(ranks[rest])
+        rest = rest[(np.bincount(heads, minlength=len(heads))[heads] > 1) & (after > 0)]
         size *= 2
     return ranks
 
 
+def _eight(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place on as one number that sorts as they do."""
+    padded = np.append(data, np.zeros(8, np.uint8))
+    return np.lib.stride_tricks.as_strided(padded, (len(data), 8), (1, 1)).copy().view(">u8")[:, 0].astype(np.uint64)
+
+
+def _seven(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Orders suffixes by their next seven bytes; one that ends sooner comes first."""
+    left = np.minimum(ends - np.arange(len(data)), 7).astype(np.uint64)
+    unused = np.uint64(8) * (np.uint64(8) - left)
+    return (_eight(data) >> unused << unused) | left
+
+
 def _pieces(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The places of several pieces, end to end."""
     return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
@@ -75,9 +97,10 @@ def corpus_order(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     numbers: dict[bytes, int] = {}
     parse = np.array([numbers.setdefault(blob[a:b], len(numbers)) for a, b in zip(starts.tolist(), ends.tolist())], dtype=np.int64)
     lengths = np.fromiter(map(len, numbers), dtype=np.int64, count=len(numbers))
-    dictionary = np.frombuffer(b"".join(numbers), dtype=np.uint8).astype(np.int64)
+    dictionary = np.frombuffer(b"".join(numbers), dtype=np.uint8)
     offsets = np.cumsum(lengths) - lengths
-    suffixes = suffix_ranks(dictionary, np.repeat(offsets + lengths, lengths))
+    suffix_ends = np.repeat(offsets + lengths, lengths)
+    suffixes = suffix_ranks(_seven(dictionary, suffix_ends), suffix_ends, 7)
 
     phrase_ends = np.flatnonzero(last) + 1
     phrase_ends = phrase_ends[np.searchsorted(phrase_ends, np.arange(len(starts)), side="right")]
@@ -93,9 +116,8 @@ def repeated_starts(data: np.ndarray, bounds: np.ndarray, length: int) -> np.nda
     suffix, after = corpus_order(data, bounds)
     sizes = np.maximum(np.diff(bounds) - length + 1, 0)
     starts = _pieces(bounds[:-1], sizes)
-    order = starts[np.lexsort((after[starts], suffix[starts]))]
-    padded = np.append(data, np.zeros(8, np.uint8))
-    eight = np.lib.stride_tricks.as_strided(padded, (len(data), 8), (1, 1)).copy().view(np.uint64)[:, 0]
+    order = starts[np.argsort(suffix[starts] * (int(after.max(initial=0)) + 1) + after[starts])]
+    eight = _eight(data)
     same = np.ones(max(len(order) - 1, 0), dtype=bool)
     for step in sorted({*range(0, length - 7, 8), max(length - 8, 0)}):
         left = np.flatnonzero(same)
@@ -151,10 +173,11 @@ def drop_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
     as documents of their own. Other columns are ignored. The result has one row for each row of
     `docs`, none for an empty table.
     """
-    windows = Windows(length, max(1, length // 8), words=False)
+    windows = Windows(length, max(1, 7 * length // 25), words=False)
     texts = keyed_texts(docs)
     found = passages(texts, windows, "repeated-bytes")
-    known = shared_windows(texts, found, windows, _elsewhere(length), F.col("holders") > 1, MOST_PASSAGES, "byte-passages")
+    undecided = F.min("copies") == 1
+    known = shared_windows(texts, found, windows, _elsewhere(length), undecided, F.col("holders") > 1, MOST_PASSAGES, "byte-passages")
     spans = covered_spans(found, known, F.col("copies") > 1)
 
     def cut(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
