@@ -24,6 +24,7 @@ JSON_OPTIONS = {
 }
 
 ENTRY = T.StructType([T.StructField("quote", QUOTE)])
+OBJECTS = T.MapType(T.StringType(), T.MapType(T.StringType(), T.StringType()))
 
 # Fault texts, in the order they are checked.
 NULL_MESSAGE = "null message"
@@ -35,9 +36,21 @@ NO_PRICE = "quote without price"
 BAD_PRICE = "price is not a finite decimal"
 
 
+def _is_whole(value: Column) -> Column:
+    """Whether the text is one JSON value with nothing after it.
+
+    The parser stops at the end of the first value. So the text is put inside an object that ends
+    with a hash of it: only if nothing follows the value does that hash come back as second entry.
+    """
+    end = F.xxhash64(value).cast("string")
+    outer = F.from_json(F.concat(F.lit('{"v":'), value, F.lit(',"end":"'), end, F.lit('"}')), RAW_ENVELOPE, JSON_OPTIONS)
+    entries = F.map_entries(outer)
+    return (F.size(entries) == 2) & (F.try_element_at(entries, F.lit(2))["value"] == end)
+
+
 def raw_envelope(value: Column) -> Column:
     """Map of outer key to raw entry text; null unless value is a strict JSON object."""
-    return F.from_json(value, RAW_ENVELOPE, JSON_OPTIONS)
+    return F.when(_is_whole(value), F.from_json(value, RAW_ENVELOPE, JSON_OPTIONS))
 
 
 def last_entries(entries: Column) -> Column:
@@ -63,7 +76,15 @@ def decode_envelopes(df: DataFrame, value: str, out: str) -> DataFrame:
     its own projection so every JSON document and price text is parsed once.
     """
     tmp = f"{out}_raw"
+    text = f"{out}_text"
     df = df.withColumn(tmp, F.map_entries(raw_envelope(F.col(value))))
+    # An entry that is a text may hold an object's text; read as objects, such an envelope is void.
+    # Where a key repeats, an earlier entry could be the text, so the last one is taken as it is.
+    df = df.withColumn(
+        text,
+        F.from_json(value, OBJECTS, JSON_OPTIONS).isNull()
+        & (F.size(F.array_distinct(F.transform(tmp, lambda e: e["key"]))) == F.size(tmp)),
+    )
     df = df.withColumn(
         tmp,
         F.transform(
@@ -71,7 +92,7 @@ def decode_envelopes(df: DataFrame, value: str, out: str) -> DataFrame:
             lambda e: F.struct(
                 e["key"].alias("key"),
                 F.when(
-                    F.ltrim(e["value"]).startswith("{"), F.from_json(e["value"], ENTRY, JSON_OPTIONS)
+                    ~F.col(text) & F.ltrim(e["value"]).startswith("{"), F.from_json(e["value"], ENTRY, JSON_OPTIONS)
                 ).alias("entry"),
             ),
         ),
@@ -117,7 +138,7 @@ def decode_envelopes(df: DataFrame, value: str, out: str) -> DataFrame:
             ),
         ),
     )
-    return df.drop(tmp)
+    return df.drop(tmp, text)
 
 
 def message_fault(value: Column, entries: Column) -> Column:

@@ -19,7 +19,6 @@ from tickboard.sources import sinks
 from tickboard.sources.tables import read_table
 
 
-
 def _message_ticks(messages: DataFrame, quarantine: str | None) -> DataFrame:
     """Quotes of distinct messages as ticks, writing invalid messages to ``quarantine``."""
     distinct = quotes.distinct_messages(messages)
@@ -47,19 +46,17 @@ def watchlist_leaderboard_job(
 
 
 def tick_landing_job(messages: DataFrame, ticks: str, quarantine: str) -> None:
-    """Messages → flat (ts, symbol, price) tick table, partitioned by UTC day of ``ts``.
+    """Messages → (message_id, ts, symbol, price) appended to ``ticks``, by UTC day of ``ts``.
 
-    Days present in the input are replaced whole, so a rerun on the same input,
-    or after a stop, leaves every row once.
+    Only messages that the tables do not hold yet are added, so later inputs may
+    repeat old messages, and a rerun, also after a stop, leaves every row once.
     """
-    out = _message_ticks(messages, None).withColumn("day", utc_day(F.col("ts")))
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(ticks)
+    distinct = quotes.distinct_messages(messages)
+    found = quotes.parse_quotes(distinct).select(
+        "message_id", F.col("publish_ts").alias("ts"), "symbol", "price"
     )
-    sinks.replace(quotes.invalid_messages(quotes.distinct_messages(messages)), quarantine)
+    sinks.append_new(found.withColumn("day", utc_day(F.col("ts"))), ticks, "message_id", ["day"])
+    sinks.append_new(quotes.invalid_messages(distinct), quarantine, "message_id")
 
 
 def quote_quarantine_job(messages: DataFrame, ticks: str, quarantine: str) -> None:

@@ -5,13 +5,14 @@ sub-folder per micro-batch id, replaced whole on a replay, so a restart after
 a failure repeats and loses no row; the checkpoint records which batches ran.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tickboard.session import prefer_rocksdb_state
+from tickboard.session import prefer_rocksdb_state, settings
+from tickboard.sources.tables import exists, folder_names
 
 
 def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -22,6 +23,18 @@ def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> N
     writer.parquet(path)
 
 
+def append_new(df: DataFrame, path: str, key: str, partition_by: list[str] | None = None) -> None:
+    """Append the rows whose ``key`` the table at ``path`` does not hold yet.
+
+    All rows of a key belong to one run, so a repeated run, or one after a stop, adds nothing twice.
+    """
+    spark = df.sparkSession
+    if exists(spark, path):
+        known = spark.read.parquet(path).select(key).distinct()
+        df = df.join(known, key, "left_anti").select(*df.columns)
+    append(df, path, partition_by)
+
+
 def replace(df: DataFrame, path: str) -> None:
     """Write a bounded result to ``path``, replacing what a previous run wrote there."""
     df.write.mode("overwrite").parquet(path)
@@ -29,13 +42,16 @@ def replace(df: DataFrame, path: str) -> None:
 
 def read_result(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a result table written by this module, with its declared columns only."""
-    names = [f.name for f in schema.fields]
-    try:
-        return spark.read.schema(schema).parquet(path).select(*names)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+    return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The newest whole table that a complete-mode stream wrote under ``path``."""
+    batches = sorted((int(name.split("=")[1]) for name in folder_names(spark, path)), reverse=True)
+    for batch in batches:
+        if exists(spark, f"{path}/batch={batch}/_SUCCESS"):
+            return spark.read.parquet(f"{path}/batch={batch}")
+    raise ValueError(f"no batch was written to {path}")
 
 
 def batch_writer(
@@ -61,8 +77,12 @@ def start_append(
     transform: Callable[[DataFrame], DataFrame] | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    session_settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    """Start a streaming query appending ``df`` (optionally transformed per batch) to ``path``."""
+    """Start a streaming query appending ``df`` (optionally transformed per batch) to ``path``.
+
+    ``session_settings`` hold for this query only.
+    """
     prefer_rocksdb_state(df.sparkSession)
     writer = (
         df.writeStream.outputMode("append")
@@ -73,7 +93,8 @@ def start_append(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    with settings(df.sparkSession, session_settings or {}):
+        return writer.start()
 
 
 def start_complete(
@@ -83,17 +104,15 @@ def start_complete(
     transform: Callable[[DataFrame], DataFrame] | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start a streaming aggregation in complete mode, rewriting ``path`` in full per batch."""
-    prefer_rocksdb_state(df.sparkSession)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch) if transform is not None else batch
-        out.write.mode("overwrite").parquet(path)
+    """Start a streaming aggregation in complete mode, writing the whole result of each batch.
 
+    Each batch gets its own folder, so readers (``read_latest``) never see half a table.
+    """
+    prefer_rocksdb_state(df.sparkSession)
     writer = (
         df.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
+        .foreachBatch(batch_writer(path, transform))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)

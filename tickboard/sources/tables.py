@@ -23,6 +23,28 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def _status(spark: SparkSession, path: str):
+    """The path's file system and location, asked through Spark so that any store works."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    store, where = _status(spark, path)
+    return store.exists(where)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    store, where = _status(spark, path)
+    return store.exists(where) and store.getFileStatus(where).isDirectory()
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of everything in a folder."""
+    store, where = _status(spark, path)
+    return [entry.getPath().getName() for entry in store.listStatus(where)]
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A landed table; known tables are read with their declared schema."""
     reader = spark.read
@@ -43,6 +65,6 @@ def read_stream(
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return reader.load(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").load(folder)

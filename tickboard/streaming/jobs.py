@@ -21,10 +21,15 @@ from tickboard.operators.ticks import keep_symbols, valid_ticks
 from tickboard.operators.windows import mean_by_symbol, windowed_mean, windowed_means
 from tickboard.plans import boards
 from tickboard.sources import sinks
-from tickboard.streaming.closing import closed_top_tick, closed_window_means
 
 DEFAULT_DELAY = "10 seconds"
 
+# Spark judges late rows by the previous batch's watermark, unless a query may hold only one
+# stateful operator.
+EXACT_LATENESS = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+# A reused exchange feeds only one of several streaming branches.
+EACH_BRANCH_READS = {"spark.sql.exchange.reuse": "false"}
+
 
 def _watermarked_ticks(ticks: DataFrame, delay: str | None) -> DataFrame:
     """Valid ticks with a watermark on ``ts``; ``delay=None`` keeps the watermark the stream has.
@@ -50,22 +55,20 @@ def start_leaderboard(
     """Append top-``n`` mean rows of every horizon to one table, each window once.
 
     With ``exact_lateness`` a row is dropped when its window closed by the
-    watermark of the batch it arrives in (see ``tickboard.streaming.closing``);
-    this needs ``delay`` and an exact ``price_scale``. Otherwise Spark's
-    aggregation judges lateness by the previous batch's watermark.
+    watermark of the batch it arrives in; this works for one horizon on a stream
+    without other stateful operators. Otherwise Spark's aggregation judges
+    lateness by the previous batch's watermark.
     """
-    if exact_lateness:
-        if delay is None or price_scale is None:
-            raise ValueError("exact lateness needs a watermark delay and a price scale")
-        tagged = closed_window_means(valid_ticks(ticks), horizons, delay, price_scale)
-    else:
-        tagged = windowed_means(_watermarked_ticks(ticks, delay), horizons, price_scale)
+    if exact_lateness and len(horizons) != 1:
+        raise ValueError("exact lateness works for one horizon at a time")
+    tagged = windowed_means(_watermarked_ticks(ticks, delay), horizons, price_scale)
     return sinks.start_append(
         tagged,
         target,
         checkpoint,
         transform=lambda batch: leaderboard_rows(boards.rank_means(batch, n)),
         available_now=available_now,
+        session_settings=EACH_BRANCH_READS | (EXACT_LATENESS if exact_lateness else {}),
     )
 
 
@@ -104,18 +107,13 @@ def start_top_price(
 
     ``exact_lateness`` as for ``start_leaderboard``.
     """
-    if exact_lateness:
-        if delay is None:
-            raise ValueError("exact lateness needs a watermark delay")
-        best = closed_top_tick(valid_ticks(ticks).select("ts", "symbol", "price"), size, delay)
-    else:
-        best = top_tick(_watermarked_ticks(ticks, delay), size)
     return sinks.start_append(
-        best,
+        top_tick(_watermarked_ticks(ticks, delay), size),
         target,
         checkpoint,
         transform=lambda batch: top_price_rows(stamp(batch, tag)),
         available_now=available_now,
+        session_settings=EXACT_LATENESS if exact_lateness else None,
     )
 
 

@@ -79,7 +79,7 @@ def stream_mean_by_symbol(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "stream-means")
     ticks = read_stream(spark, folder, "quote_ticks")
     wait(jobs.start_running_mean(ticks, f"{out}/means", f"{out}/chk"))
-    return sinks.read_result(spark, f"{out}/means", schemas.MEAN_ROW)
+    return sinks.read_latest(spark, f"{out}/means")
 
 
 def stream_overall_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,4 +88,4 @@ def stream_overall_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     lines = read_stream(spark, folder, "envelope_lines")
     ticks = quotes.parse_quotes(lines, keep=("source_file", "line_no"))
     wait(jobs.start_running_mean(ticks, f"{out}/top", f"{out}/chk", n=3))
-    return sinks.read_result(spark, f"{out}/top", schemas.MEAN_ROW)
+    return sinks.read_latest(spark, f"{out}/top")
