@@ -149,6 +149,8 @@ def fit_rules(x: np.ndarray, y: np.ndarray, trees: int = 24, depth: int = 3, pen
     for _ in range(trees):
         rows = rng.choice(len(y), max(len(y) // 2, 1), replace=False)
         _grow(x[rows], y[rows], rng, (), depth, found)
+    if not found:
+        return RuleModel(float(np.log(share / (1 - share))), [])
     rules = sorted(found)
     held = np.array([_holds(r, x) for r in rules], dtype=np.float64).T
     _, one = np.unique(held, axis=1, return_index=True)

@@ -107,6 +107,11 @@ def _hashes(words: str) -> np.ndarray:
 _NAME_HASHES = _hashes("password passwd pwd secret token key apikey api_key credential credentials auth bearer login")
 
 
+#: Weights that tag every word as outside.
+_OUTSIDE_ONLY = np.zeros((len(AROUND), 16, 3), np.float32)
+_OUTSIDE_ONLY[AROUND.index(0), 0, OUTSIDE] = 1
+
+
 @dataclass(frozen=True)
 class TagModel:
     """Weights per feature, place and tag, and the score of each tag after each other."""
@@ -195,7 +200,10 @@ def fit_tags(features: np.ndarray, tags: np.ndarray, rounds: int = 150, penalty:
 
 
 def learn_secrets(docs: DataFrame, sample: int = SAMPLE) -> TagModel:
-    """Learns from stretches of words in at most `sample` documents, chosen by a hash of the id."""
+    """Learns from stretches of words in at most `sample` documents, chosen by a hash of the id.
+
+    Where no document is as long as a stretch, the model tags nothing.
+    """
 
     def stretches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(source):
@@ -223,9 +231,9 @@ def learn_secrets(docs: DataFrame, sample: int = SAMPLE) -> TagModel:
     chosen = docs.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     rows = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text")
     found = rows.mapInArrow(stretches, "features binary, tags array<long>").toPandas().sort_values("features")
+    if found.empty:
+        return TagModel(_OUTSIDE_ONLY, np.zeros((3, 3), np.float32))
     features = np.frombuffer(b"".join(found["features"]), np.float32).reshape(len(found), STRETCH, -1)
-    if not len(found):
-        return TagModel(np.zeros((len(AROUND), 16, 3), np.float32), np.array([[1, 0, -9], [1, 0, 0], [1, 0, 0]], np.float32))
     return fit_tags(features, np.stack(found["tags"]))
 
 
