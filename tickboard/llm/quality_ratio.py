@@ -26,11 +26,14 @@ def _words() -> Column:
     return F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), "")
 
 
-def _grams() -> Column:
-    """Buckets of all words and of all pairs of neighbouring words."""
-    bucket = lambda h: F.pmod(h, F.lit(BUCKETS)).cast("int")
-    pairs = F.transform("words", lambda w, i: bucket(F.xxhash64(w, F.get("words", i + 1))))
-    return F.concat(F.transform("words", lambda w: bucket(F.xxhash64(w))), F.slice(pairs, 1, F.greatest(F.size("words") - 1, F.lit(0))))
+def _word(word: Column, place: Column) -> Column:
+    """The bucket of a word."""
+    return F.xxhash64(word).bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
+
+
+def _pair(word: Column, place: Column) -> Column:
+    """The bucket of a word and the next one; the last word of a text stands alone again."""
+    return F.xxhash64(word, F.get("words", place + 1)).bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -45,7 +48,7 @@ def likelihood_ratios(docs: DataFrame, trusted: DataFrame, most: int = TRUSTED)
     chosen = trusted.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     texts = _texts(docs).join(F.broadcast(chosen.withColumn("trusted", F.lit(1))), "doc_id", "left")
     counts = (
-        texts.select("trusted", F.explode(_grams()).alias("bucket"))
+        texts.select("trusted", F.explode(F.concat(F.transform("words", _word), F.transform("words", _pair))).alias("bucket"))
         .groupBy("bucket")
         .agg(F.count("*").alias("all"), F.count("trusted").alias("trusted"))
         .collect()
@@ -102,13 +105,13 @@ def judge_quality(docs: DataFrame, ratios: np.ndarray, least: float = LEAST_RATI
     no words and fails; its ratio is 0. Repeated rows are judged alike; other columns are ignored.
     """
     table = F.lit(ratios)
-    total = F.aggregate("grams", F.lit(0.0), lambda a, b: a + F.get(table, b))
+    each = F.transform("words", lambda w, i: F.get(table, _word(w, i)) + F.get(table, _pair(w, i)))
+    total = F.aggregate(each, F.lit(0.0), lambda a, b: a + b)
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return (
         text_rules(docs)
-        .withColumn("grams", _grams())
-        .withColumn("ratio", total / F.greatest(F.size("grams"), F.lit(1)))
-        .drop("grams", "words")
+        .withColumn("ratio", total / F.greatest(2 * F.size("words"), F.lit(1)))
+        .drop("words")
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= least))
     )
