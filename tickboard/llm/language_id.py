@@ -58,24 +58,26 @@ class LanguageFilter:
 
     @classmethod
     def of(cls, languages: dict[str, np.ndarray]) -> LanguageFilter:
-        slots = np.zeros(SLOTS, dtype=np.uint64)
+        kind = next(k for k in (np.uint8, np.uint16, np.uint32, np.uint64) if len(languages) <= np.iinfo(k).bits)
+        slots = np.zeros(SLOTS, dtype=kind)
         for i, grams in enumerate(languages.values()):
             for place in _slots(grams):
-                slots[place] |= np.uint64(1 << i)
-        wrong = [np.mean((slots >> np.uint64(i)) & np.uint64(1)) ** PROBES for i in range(len(languages))]
+                slots[place] |= kind(1 << i)
+        wrong = [np.mean((slots >> kind(i)) & kind(1)) ** PROBES for i in range(len(languages))]
         return cls(slots, list(languages), np.array(wrong))
 
     def shares(self, texts: Texts) -> np.ndarray:
         """Per text and language, the share of n-grams that belong to it, without false ones."""
         grams, at = _grams(texts)
-        bits = np.uint64(2**64 - 1)
-        for place in _slots(grams):
-            bits = bits & self.slots[place]
+        first, *others = _slots(grams)
+        bits = self.slots[first]
+        for place in others:
+            bits &= self.slots[place]
         cuts = np.searchsorted(at, texts.bounds)
         total = np.maximum(np.diff(cuts), 1)
         out = np.zeros((len(total), len(self.names)))
         for i, wrong in enumerate(self.wrong):
-            hits = np.append(0, np.cumsum((bits >> np.uint64(i)) & np.uint64(1), dtype=np.int64)) if len(grams) else np.zeros(1, np.int64)
+            hits = np.append(0, np.cumsum((bits >> bits.dtype.type(i)) & bits.dtype.type(1), dtype=np.int64)) if len(grams) else np.zeros(1, np.int64)
             out[:, i] = np.clip((np.diff(hits[cuts]) / total - wrong) / (1 - wrong), 0, 1)
         return out
 
@@ -91,7 +93,7 @@ def learn_languages(docs: DataFrame) -> LanguageFilter:
             grams, which = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
             return grams, np.bincount(which, np.concatenate([p[1] for p in parts])).astype(np.int64)
 
-        for batch in slices(source, size=2_000_000):
+        for batch in slices(source):
             texts = texts_of(batch.column("text"))
             grams, at = _grams(texts)
             lang = batch.column("lang").dictionary_encode()

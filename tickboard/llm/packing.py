@@ -100,13 +100,14 @@ def pack(docs: DataFrame, tokenizer: str, end: int, size: int = 1024) -> DataFra
     """
 
     def encode(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(source, size=4_000_000):
+        for batch in slices(source, size=1_000_000):
             ids, bounds = with_end(*encoder(tokenizer).encode(batch.column("text")), end)
             raw, full, rest = ids.astype("<u4").tobytes(), [], []
+            small = ids.astype("<u2") if ids.max(initial=0) < 2**16 else ids
             for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
                 cut = b - (b - a) % size
                 full.append([zlib.crc32(raw[4 * i : 4 * (i + size)]) for i in range(a, cut, size)])
-                rest.append(ids[cut:b].astype("<u2" if ids.max() < 2**16 else "<u4").tobytes())
+                rest.append(small[cut:b].tobytes())
             columns = [batch.column("doc_id"), batch.column("shard"), pa.array(np.diff(bounds)), pa.array(full, pa.list_(pa.int64())), pa.array(rest, pa.binary())]
             yield pa.record_batch(columns, names=["doc_id", "shard", "doc_tokens", "full", "rest"])
 

@@ -133,7 +133,7 @@ def token_ids(docs: DataFrame, tokenizer: str, end: int) -> DataFrame:
     def encode(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wide = encoder(tokenizer).tokenizer.get_vocab_size() > 2**16 or end >= 2**16
         part, before = TaskContext.get().partitionId(), 0
-        for batch in slices(source, size=4_000_000):
+        for batch in slices(source, size=1_000_000):
             ids, bounds = with_end(*encoder(tokenizer).encode(batch.column("text")), end)
             data, size = (ids.astype("<u4"), 4) if wide else (ids.astype("<u2"), 2)
             values = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer((bounds * size).astype(np.int32)), pa.py_buffer(data)])

@@ -60,7 +60,10 @@ class Encoder:
         )
         self.added = [x["content"] for x in spec.get("added_tokens", [])]
         self.characters = _byte_characters()
-        self.known: dict[int, bytes] = {}
+        # Hashes of known pieces in order, and where in `ids` the ids of each are.
+        self.known = np.zeros(0, np.uint64)
+        self.places, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, np.uint32).tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
@@ -98,20 +101,25 @@ class Encoder:
         ends = np.append(starts[1:], len(data))
         hashes = range_hash(prefix_sums(byte_values(data)), starts, ends) + (ends - starts).astype(np.uint64)
         keys, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-        blob, known, parts = data.tobytes(), self.known, []
-        for key, a, b in zip(keys.tolist(), starts[first].tolist(), ends[first].tolist()):
-            ids = known.get(key)
-            if ids is None:
-                ids = self._piece(blob[a:b])
-                if len(known) < KEPT_PIECES:
-                    known[key] = ids
-            parts.append(ids)
-        lengths = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
-        offsets = np.cumsum(lengths) - lengths
+        at = np.searchsorted(self.known, keys)
+        found = np.append(self.known, np.uint64(0))[at] == keys
+        found &= at < len(self.known)
+        offsets, lengths = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64)
+        offsets[found], lengths[found] = self.places[at[found]], self.lengths[at[found]]
+        new, blob = np.flatnonzero(~found), data.tobytes()
+        parts = [self._piece(blob[a:b]) for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]
+        lengths[new] = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+        offsets[new] = len(self.ids) + np.cumsum(lengths[new]) - lengths[new]
+        ids = np.append(self.ids, np.frombuffer(b"".join(parts), np.uint32))
+        if len(self.known) < KEPT_PIECES:
+            self.known = np.insert(self.known, at[new], keys[new])
+            self.places = np.insert(self.places, at[new], offsets[new])
+            self.lengths = np.insert(self.lengths, at[new], lengths[new])
+            self.ids = ids
         own = lengths[which]
         done = np.append(0, np.cumsum(own))
         places = np.arange(done[-1]) + np.repeat(offsets[which] - done[:-1], own)
-        return np.frombuffer(b"".join(parts), np.uint32)[places], done[np.searchsorted(starts, bounds)]
+        return ids[places], done[np.searchsorted(starts, bounds)]
 
 
 _ENCODERS: dict[str, Encoder] = {}
