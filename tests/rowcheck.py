@@ -5,7 +5,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["quote_ticks", "quote_messages", "poll_responses", "envelope_lines", "instruments"]
+TABLES = ["quote_ticks", "note_ticks", "quote_messages", "poll_responses", "envelope_lines", "instruments"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -8,7 +8,7 @@ import pytest
 
 from tickboard import schemas
 from tickboard.functions.envelopes import raw_envelope
-from tickboard.operators import quotes
+from tickboard.operators import feed, quotes
 from tickboard.plans import boards, jobs
 from tickboard.sources.sinks import read_result
 from tickboard.sources.tables import read_stream, read_table
@@ -78,3 +78,39 @@ def test_folder_named_by_uri_reads_like_its_path(spark, sf001):
         query.awaitTermination()
         counts.add(spark.table(f"seen{i}").count())
     assert counts == {read_table(spark, sf001, "instruments").count()}
+
+
+def poll(i: int, seconds: int, asked: str, status: int | None, body: str | None):
+    return (i, DAY + dt.timedelta(seconds=seconds), asked, status, body, 5)
+
+
+def test_coverage_counts_polls_per_ticker(spark):
+    """Made-up polls: blanks and repeats in the request, a failure, a quote nobody asked for."""
+    rows = [
+        poll(1, 0, "AAA, BBB,,AAA ", 200, envelope("AAA", 1)),
+        poll(2, 10, "AAA", 500, envelope("AAA", 1)),
+        poll(3, 20, "AAA", None, None),
+        poll(4, 30, "BBB", 200, envelope("CCC", 1)),
+        poll(5, 86_400, "bbb", 200, envelope("BBB", 1)),
+    ]
+    got = feed.coverage(spark.createDataFrame(rows, schemas.RESPONSES)).collect()
+    first, second = DAY.date(), DAY.date() + dt.timedelta(days=1)
+    assert sorted(map(tuple, got)) == [(first, "AAA", 3, 2, 1), (first, "BBB", 2, 0, 0), (second, "bbb", 1, 0, 0)]
+
+
+def test_outages_run_over_hours_and_to_the_end(spark):
+    status = [500, 200, 404, None, 503, 200, 200, None]
+    rows = [poll(i, 3000 * i, "A", code, None) for i, code in enumerate(status)]
+    got = feed.outages(spark.createDataFrame(rows, schemas.RESPONSES)).collect()
+    at = lambda i: (DAY + dt.timedelta(seconds=3000 * i)).replace(tzinfo=None)
+    assert sorted(map(tuple, got)) == [(0, at(0), at(1), 1), (2, at(2), at(5), 3), (7, at(7), None, 1)]
+
+
+def test_published_messages_give_back_the_ticks(spark):
+    """The highest price of each instant and symbol comes back from the written messages."""
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    ticks = [(1, DAY, "A", 1.5, DAY), (2, DAY, "A", 2.5, DAY), (3, DAY, 'B"é', 3.0, DAY), (4, DAY, None, 1.0, DAY), (5, DAY, "C", float("nan"), DAY)]
+    jobs.publish_job(spark.createDataFrame(ticks, schemas.TICKS), f"{out}/messages")
+    written = spark.read.parquet(f"{out}/messages")
+    assert written.count() == 1
+    assert sorted((r.symbol, r.price) for r in quotes.parse_quotes(written, keep=("ts",)).collect()) == [("A", 2.5), ('B"é', 3.0)]

@@ -67,6 +67,17 @@ def top_tick(ticks: DataFrame, size: int = 300) -> DataFrame:
     )
 
 
+def top_tick_with_ties(ticks: DataFrame, size: int = 300) -> DataFrame:
+    """window, symbol, price, tied_symbols: as ``top_tick``, with how many symbols share the price."""
+    window = F.window("ts", f"{int(size)} seconds").alias("window")
+    highest = ticks.groupBy(window, "symbol").agg(F.max("price").alias("price"))
+    level = highest.groupBy("window", "price").agg(
+        F.min("symbol").alias("symbol"), F.count(F.lit(1)).alias("tied_symbols")
+    )
+    best = level.groupBy("window").agg(F.max(F.struct("price", "symbol", "tied_symbols")).alias("_best"))
+    return best.select("window", "_best.*")
+
+
 def stamp(df: DataFrame, tag: str | None = None) -> DataFrame:
     """Add ``timestamp``, the window end as UTC text, and the ``aggregation_type`` tag."""
     out = df.withColumn("timestamp", window_end_text(F.col("window")))

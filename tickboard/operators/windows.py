@@ -4,16 +4,16 @@ Windows are half-open ``[start, end)`` and aligned to the Unix epoch, as built b
 ``pyspark.sql.functions.window``. A hopping window of 15 minutes every 10 seconds
 puts each tick in 90 windows. On bounded input the ticks are first reduced to a
 (sum, count) per symbol and pane, the pane being the greatest common divisor of
-size and slide, and the windows are then assembled from panes: the 90-fold
-expansion applies to panes instead of ticks. Pane sums are added, never
-pane means averaged. Streams window the ticks directly, since a shared pane
+size and slide. A pane then enters the running sum of its symbol at the first
+window that holds it and leaves after the last one, so two rows per pane are
+shuffled, not 90. Streams window the ticks directly, since a shared pane
 aggregate cannot safely feed several streaming branches.
 """
 
 from collections.abc import Sequence
 from math import gcd
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickboard.functions.prices import price_units, units_mean
@@ -21,6 +21,8 @@ from tickboard.functions.prices import price_units, units_mean
 # Unit sums are exact when price_scale is given; plain double sums otherwise.
 _SUM = "_sum"
 _COUNT = "_count"
+# Windows in a block, at least: a day of windows that start every 10 seconds.
+BLOCK_WINDOWS = 8640
 
 
 def _seconds(s: int) -> str:
@@ -52,23 +54,75 @@ def mean_by_symbol(ticks: DataFrame, price_scale: int | None = None) -> DataFram
     return agg.select("symbol", _average(price_scale).alias("average"))
 
 
-def pane_sums(ticks: DataFrame, pane: int, price_scale: int | None = None) -> DataFrame:
-    """(symbol, pane_start, _sum, _count): ticks reduced to fixed panes of ``pane`` seconds."""
-    step = F.lit(pane * 1_000_000)
-    start = F.timestamp_micros(F.floor(F.unix_micros(F.col("ts")) / step) * step)
-    return ticks.groupBy("symbol", start.alias("pane_start")).agg(
+def pane_sums(
+    ticks: DataFrame, pane: int, price_scale: int | None = None, published_after: int | None = None
+) -> DataFrame:
+    """(symbol, pane_start, first_end, _sum, _count): ticks reduced to panes of ``pane`` seconds.
+
+    Times are in seconds since the epoch. Windows that end before ``first_end`` do not hold the
+    row. With ``published_after``, those are the windows whose result was published, that many
+    seconds after their end, before the tick's ``received_ts``.
+    """
+    step = pane * 1_000_000
+    start = F.floor(F.unix_micros(F.col("ts")) / F.lit(step)) * pane
+    first_end = start + pane
+    if published_after is not None:
+        seen = F.unix_micros("received_ts") - F.lit(published_after * 1_000_000)
+        first_end = F.greatest(first_end, F.ceil(seen / F.lit(step)) * pane)
+    return ticks.groupBy("symbol", start.alias("pane_start"), first_end.alias("first_end")).agg(
         F.sum(_value(F.col("price"), price_scale)).alias(_SUM), F.count(F.lit(1)).alias(_COUNT)
     )
 
 
+def _window(number: Column, size: int, slide: int) -> Column:
+    start = number * slide
+    return F.struct(F.timestamp_seconds(start).alias("start"), F.timestamp_seconds(start + size).alias("end"))
+
+
 def windows_from_panes(panes: DataFrame, size: int, slide: int, price_scale: int | None) -> DataFrame:
-    """symbol, window, average from pane sums; size and slide must be pane multiples."""
+    """symbol, window, average from pane sums; size and slide must be pane multiples.
+
+    Windows are numbered by start and cut into blocks, so that one task holds a symbol's sums of
+    one block only. Sums of doubles would drift when panes leave them, so without a
+    ``price_scale`` every pane is added to each of its windows instead.
+    """
     check_window(size, slide)
-    window = F.window("pane_start", _seconds(size), _seconds(slide))
-    agg = panes.groupBy("symbol", window.alias("window")).agg(
-        F.sum(_SUM).alias(_SUM), F.sum(_COUNT).alias(_COUNT)
+    first = F.greatest(
+        F.floor((F.col("pane_start") - size) / F.lit(slide)) + 1,
+        F.ceil((F.col("first_end") - size) / F.lit(slide)),
+    )
+    spans = panes.select(
+        "symbol", first.alias("first"), F.floor(F.col("pane_start") / F.lit(slide)).alias("last"), _SUM, _COUNT
+    ).where("first <= last")
+    if price_scale is None:
+        each = spans.select("symbol", F.explode(F.sequence("first", "last")).alias("number"), _SUM, _COUNT)
+        sums = each.groupBy("symbol", "number").agg(F.sum(_SUM).alias(_SUM), F.sum(_COUNT).alias(_COUNT))
+        return sums.select("symbol", _window(F.col("number"), size, slide).alias("window"), _average(None).alias("average"))
+
+    block_windows = max(BLOCK_WINDOWS, -(-size // slide))
+    block = lambda number: F.floor(number / F.lit(block_windows))
+    spans = spans.select("*", F.explode(F.sequence(block(F.col("first")), block(F.col("last")))).alias("block"))
+    enters = F.struct(
+        F.greatest("first", F.col("block") * block_windows).alias("number"), F.col(_SUM), F.col(_COUNT)
+    )
+    leaves = F.struct(
+        (F.col("last") + 1).alias("number"), F.negative(_SUM).alias(_SUM), F.negative(_COUNT).alias(_COUNT)
     )
-    return agg.select("symbol", "window", _average(price_scale).alias("average"))
+    block_end = (F.col("block") + 1) * block_windows
+    changes = spans.select("symbol", "block", F.inline(F.array(enters, leaves))).where(F.col("number") < block_end)
+    order = Window.partitionBy("symbol", "block").orderBy("number")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Between two changes the sums stay as they are; of equal numbers only the last one's count.
+    steady = changes.select(
+        "symbol",
+        "number",
+        F.coalesce(F.lead("number").over(order), block_end).alias("next"),
+        F.sum(_SUM).over(so_far).alias(_SUM),
+        F.sum(_COUNT).over(so_far).alias(_COUNT),
+    ).where((F.col("next") > F.col("number")) & (F.col(_COUNT) > 0))
+    return steady.select(
+        "symbol", _average(price_scale).alias("average"), F.explode(F.sequence("number", F.col("next") - 1)).alias("number")
+    ).select("symbol", _window(F.col("number"), size, slide).alias("window"), "average")
 
 
 def windowed_mean(
@@ -95,11 +149,13 @@ def windowed_means(
     ticks: DataFrame,
     horizons: Sequence[tuple[int, int, str]],
     price_scale: int | None = None,
+    published_after: int | None = None,
 ) -> DataFrame:
     """symbol, window, average, aggregation_type for several (size, slide, tag) horizons.
 
     On bounded input all horizons share one pane aggregate (one scan and one
     exchange, reused). On a stream every horizon windows the ticks itself.
+    ``published_after`` is for bounded input only: see ``pane_sums``.
     """
     tags = [tag for _, _, tag in horizons]
     if len(set(tags)) != len(tags) or len(set((s, h) for s, h, _ in horizons)) != len(horizons):
@@ -115,7 +171,7 @@ def windowed_means(
         pane = 0
         for size, slide, _ in horizons:
             pane = gcd(pane, gcd(size, slide))
-        panes = pane_sums(ticks, pane, price_scale)
+        panes = pane_sums(ticks, pane, price_scale, published_after)
         parts = [
             windows_from_panes(panes, size, slide, price_scale).withColumn(
                 "aggregation_type", F.lit(tag)

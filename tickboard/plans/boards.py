@@ -12,8 +12,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickboard.operators.bars import price_bars
 from tickboard.operators.daily import appearances_daily, wins_daily
-from tickboard.operators.ranking import leaderboard_rows, stamp, top_n, top_price_rows, top_tick
+from tickboard.operators.ranking import (
+    leaderboard_rows,
+    stamp,
+    top_n,
+    top_price_rows,
+    top_tick,
+    top_tick_with_ties,
+)
 from tickboard.operators.ticks import valid_ticks
 from tickboard.operators.windows import mean_by_symbol, windowed_mean, windowed_means
 
@@ -132,3 +140,37 @@ def leaderboard_appearances(
 def top_price_wins(ticks: DataFrame, size: int = TOP_PRICE_WINDOW) -> DataFrame:
     """day, symbol, wins, top_price: top-price windows won per UTC day."""
     return wins_daily(best_ticks(ticks, size))
+
+
+def top_price_ties(ticks: DataFrame, size: int = TOP_PRICE_WINDOW, tag: str = TOP_PRICE_TAG) -> DataFrame:
+    """Top-price rows with tied_symbols, the number of symbols that share the highest price."""
+    best = stamp(top_tick_with_ties(valid_ticks(ticks), size), tag)
+    return best.select("symbol", "price", "timestamp", "aggregation_type", "tied_symbols")
+
+
+def bars(ticks: DataFrame, size: int = TOP_PRICE_WINDOW) -> DataFrame:
+    """symbol, timestamp, open, high, low, close, ticks per tumbling window."""
+    return stamp(price_bars(valid_ticks(ticks), size)).select(
+        "symbol", "timestamp", "open", "high", "low", "close", "ticks"
+    )
+
+
+def leaderboard_corrections(
+    ticks: DataFrame,
+    horizons: Sequence[tuple[int, int, str]] = HORIZONS,
+    n: int = TOP_N,
+    published_after: int = 10,
+) -> DataFrame:
+    """aggregation_type, timestamp, symbol, live_average, full_average of rows that late ticks changed.
+
+    The live board holds what had arrived ``published_after`` seconds after each window's end, the
+    full board everything. A mean is null where the symbol is not on that board.
+    """
+    valid = valid_ticks(ticks)
+    full = windowed_means(valid, horizons, EXACT_SCALE).withColumn("board", F.lit("full"))
+    live = windowed_means(valid, horizons, EXACT_SCALE, published_after).withColumn("board", F.lit("live"))
+    ranked = top_n(full.unionByName(live), n, by=("board", "aggregation_type", "window"))
+    mean_on = lambda board: F.max(F.when(F.col("board") == board, F.col("average"))).alias(f"{board}_average")
+    rows = ranked.groupBy("aggregation_type", "window", "symbol").agg(mean_on("live"), mean_on("full"))
+    changed = rows.where(~F.col("live_average").eqNullSafe(F.col("full_average")))
+    return stamp(changed).select("aggregation_type", "timestamp", "symbol", "live_average", "full_average")

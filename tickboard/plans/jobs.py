@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from tickboard import schemas
 from tickboard.functions.timefmt import utc_day
-from tickboard.operators import quotes, responses
-from tickboard.operators.ticks import keep_symbols, watched_symbols
+from tickboard.operators import feed, quotes, responses
+from tickboard.operators.bars import daily_movers
+from tickboard.operators.listing import with_instrument
+from tickboard.operators.publish import encode_quotes
+from tickboard.operators.ticks import keep_symbols, valid_ticks, watched_symbols
 from tickboard.plans import boards
 from tickboard.session import run_dir
 from tickboard.sources import sinks
@@ -98,9 +101,62 @@ def feed_to_top_price_job(polls: DataFrame, top_price: str, errors: str) -> None
     sinks.append(boards.top_price(_response_ticks(polls, errors)), top_price)
 
 
+def tick_instrument_job(ticks: DataFrame, instruments: DataFrame, listed: str, unlisted: str) -> None:
+    """Ticks with their instrument go to ``listed``, all others, as received, to ``unlisted``."""
+    found = with_instrument(ticks, instruments)
+    known = found.where("listed is not null").select("tick_id", "ts", "price", "listed.*")
+    sinks.append(known.select("tick_id", "ts", "symbol", "price", "company_name", "exchange"), listed)
+    sinks.append(found.where("listed is null").select("tick_id", "symbol"), unlisted)
+
+
+def publish_job(ticks: DataFrame, messages: str) -> None:
+    """Valid ticks → one JSON envelope per event time, appended to the message folder."""
+    sinks.append(encode_quotes(valid_ticks(ticks)), messages)
+
+
 # Runs over the landed tables of a folder.
 
 
+def _report(df: DataFrame, name: str) -> DataFrame:
+    """Writes a job's result to a table of its own and reads it back."""
+    path = f"{run_dir(df.sparkSession, name)}/result"
+    sinks.append(df, path)
+    return sinks.read_result(df.sparkSession, path, df.schema)
+
+
+def leaderboard_correction_run(spark: SparkSession, folder: str) -> DataFrame:
+    return _report(boards.leaderboard_corrections(read_table(spark, folder, "quote_ticks")), "corrections")
+
+
+def daily_movers_run(spark: SparkSession, folder: str) -> DataFrame:
+    return _report(daily_movers(valid_ticks(read_table(spark, folder, "quote_ticks"))), "daily-movers")
+
+
+def feed_outage_run(spark: SparkSession, folder: str) -> DataFrame:
+    return _report(feed.outages(read_table(spark, folder, "poll_responses")), "feed-outages")
+
+
+def feed_coverage_run(spark: SparkSession, folder: str) -> DataFrame:
+    return _report(feed.coverage(read_table(spark, folder, "poll_responses")), "feed-coverage")
+
+
+def tick_instrument_run(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_dir(spark, "tick-instruments")
+    tick_instrument_job(
+        read_table(spark, folder, "quote_ticks"),
+        read_table(spark, folder, "instruments"),
+        f"{out}/listed",
+        f"{out}/unlisted",
+    )
+    return spark.read.parquet(f"{out}/listed")
+
+
+def publish_run(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_dir(spark, "publish")
+    publish_job(read_table(spark, folder, "quote_ticks"), f"{out}/messages")
+    return spark.read.parquet(f"{out}/messages")
+
+
 def leaderboard_batch_run(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "leaderboard-batch")
     leaderboard_batch_job(

@@ -7,8 +7,8 @@ DataFrame; nothing runs until the caller acts on it.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickboard.operators import publish, quotes, responses
-from tickboard.operators.ticks import keep_symbols, valid_ticks, watched_symbols
+from tickboard.operators import quotes, responses
+from tickboard.operators.ticks import keep_symbols, watched_symbols
 from tickboard.plans import boards
 from tickboard.sources.tables import read_table
 
@@ -114,6 +114,16 @@ def top_price_wins_daily(spark: SparkSession, folder: str) -> DataFrame:
     return boards.top_price_wins(_ticks(spark, folder))
 
 
+def price_bars_5m(spark: SparkSession, folder: str) -> DataFrame:
+    """Opening, highest, lowest and closing price per symbol and 5-minute window."""
+    return boards.bars(_ticks(spark, folder))
+
+
+def top_price_ties(spark: SparkSession, folder: str) -> DataFrame:
+    """The top price of notes per 5-minute window, and how many symbols share it."""
+    return boards.top_price_ties(read_table(spark, folder, "note_ticks"))
+
+
 def ticks_allow_list(spark: SparkSession, folder: str) -> DataFrame:
     """Tick rows of allow-listed symbols, unchanged."""
     return keep_symbols(_ticks(spark, folder), _watched(spark, folder))
@@ -170,8 +180,3 @@ def response_quotes(spark: SparkSession, folder: str) -> DataFrame:
     return quotes.parse_quotes(gated, keep=("response_id", "ts")).select(
         "response_id", "ts", "symbol", "company_name", "price"
     )
-
-
-def quotes_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid ticks encoded as one JSON envelope per event time."""
-    return publish.encode_quotes(valid_ticks(_ticks(spark, folder)))

@@ -148,6 +148,94 @@ HELD_BACK_RESPONSES = """
 SELECT response_id, requested_at, status_code, body FROM poll_responses
 WHERE status_code IS NULL OR status_code <> 200"""
 
+PRICE_BARS_5M = f"""
+SELECT symbol, {_end_text('(epoch_us(ts) // 300000000 + 1) * 300000000')} AS timestamp,
+       first(price ORDER BY ts, tick_id) AS open, max(price) AS high, min(price) AS low,
+       last(price ORDER BY ts, tick_id) AS close, count(*) AS ticks
+FROM quote_ticks
+WHERE symbol IS NOT NULL AND price IS NOT NULL AND isfinite(price)
+GROUP BY ALL"""
+
+TOP_PRICE_TIES_5M = f"""
+WITH valid AS (
+    SELECT (epoch_us(ts) // 300000000 + 1) * 300000000 AS end_us, symbol, price FROM note_ticks
+    WHERE symbol IS NOT NULL AND price IS NOT NULL AND isfinite(price)
+),
+highest AS (SELECT end_us, max(price) AS price FROM valid GROUP BY end_us)
+SELECT min(symbol) AS symbol, price, {_end_text('end_us')} AS timestamp, '1' AS aggregation_type,
+       count(DISTINCT symbol) AS tied_symbols
+FROM valid JOIN highest USING (end_us, price)
+GROUP BY end_us, price"""
+
+DAILY_MOVERS = """
+WITH closes AS (
+    SELECT CAST(make_timestamp(epoch_us(ts)) AS DATE) AS day, symbol,
+           last(price ORDER BY ts, tick_id) AS close
+    FROM quote_ticks
+    WHERE symbol IS NOT NULL AND price IS NOT NULL AND isfinite(price)
+    GROUP BY ALL
+),
+paired AS (
+    SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY day) AS previous_close FROM closes
+)
+SELECT day, symbol, previous_close, close, close / previous_close - 1 AS change
+FROM paired WHERE previous_close > 0
+QUALIFY row_number() OVER (PARTITION BY day ORDER BY close / previous_close DESC, symbol) <= 3"""
+
+# A late tick is missing from windows that ended over 10 s before it arrived.
+LEADERBOARD_CORRECTIONS = f"""
+WITH {_VALID_TICKS},
+placed AS (
+    {" UNION ALL ".join(f"SELECT *, '{tag}' AS aggregation_type FROM ({_windows(s, h)})" for s, h, tag in _HORIZONS)}
+),
+boards AS (
+    SELECT 'full' AS board, aggregation_type, end_us, symbol, {_MEAN} AS average
+    FROM placed GROUP BY ALL
+    UNION ALL
+    SELECT 'live', aggregation_type, end_us, symbol, {_MEAN}
+    FROM placed WHERE rus <= end_us + 10000000 GROUP BY ALL
+),
+ranked AS (
+    SELECT * FROM boards QUALIFY row_number() OVER (
+        PARTITION BY board, aggregation_type, end_us ORDER BY average DESC, symbol) <= 3
+)
+SELECT aggregation_type, {_end_text('end_us')} AS timestamp, symbol,
+       max(average) FILTER (board = 'live') AS live_average,
+       max(average) FILTER (board = 'full') AS full_average
+FROM ranked GROUP BY aggregation_type, end_us, symbol
+HAVING live_average IS DISTINCT FROM full_average"""
+
+_PLAIN = "translate(trim({0}, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"
+
+TICKS_WITH_INSTRUMENT = f"""
+WITH same AS (
+    SELECT t.tick_id, i.symbol FROM quote_ticks t JOIN instruments i ON t.symbol = i.symbol
+),
+alike AS (
+    SELECT t.tick_id, min(i.symbol) AS symbol
+    FROM quote_ticks t JOIN instruments i ON {_PLAIN.format('t.symbol')} = {_PLAIN.format('i.symbol')}
+    WHERE t.tick_id NOT IN (SELECT tick_id FROM same)
+    GROUP BY t.tick_id HAVING count(*) = 1
+)
+SELECT t.tick_id, t.ts, i.symbol, t.price, i.company_name, i.exchange
+FROM (SELECT * FROM same UNION ALL SELECT * FROM alike) m
+JOIN quote_ticks t USING (tick_id) JOIN instruments i ON i.symbol = m.symbol"""
+
+FEED_OUTAGES = """
+WITH polls AS (
+    SELECT *, coalesce(status_code = 200, false) AS ok FROM poll_responses
+),
+numbered AS (
+    SELECT *, count(*) FILTER (ok) OVER w AS good_before,
+           min(requested_at) FILTER (ok) OVER (
+               ORDER BY requested_at, response_id ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS next_good
+    FROM polls
+    WINDOW w AS (ORDER BY requested_at, response_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT first(response_id ORDER BY requested_at, response_id) AS first_response_id,
+       min(requested_at) AS started_at, min(next_good) AS resumed_at, count(*) AS failed_polls
+FROM numbered WHERE NOT ok GROUP BY good_before"""
+
 # Ticks replayed one micro-batch per UTC hour of arrival: a batch's watermark is
 # the latest valid event time of all earlier batches minus 10 s.
 _HOURLY_WATERMARKS = """

@@ -12,6 +12,7 @@ from tickboard import schemas
 
 SCHEMAS: dict[str, T.StructType] = {
     "quote_ticks": schemas.TICKS,
+    "note_ticks": schemas.TICKS,
     "quote_messages": schemas.MESSAGES,
     "poll_responses": schemas.RESPONSES,
     "envelope_lines": schemas.ENVELOPE_LINES,
