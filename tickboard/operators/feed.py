@@ -44,7 +44,7 @@ def coverage(responses: DataFrame) -> DataFrame:
 
     ``delivered`` counts the polls with a valid quote whose symbol equals the ticker.
     """
-    named = F.transform(F.split("requested_symbols", ","), F.trim)
+    named = F.transform(F.split("requested_symbols", ","), lambda s: F.trim(s))
     asked = responses.select(
         "response_id",
         utc_day(F.col("requested_at")).alias("day"),
