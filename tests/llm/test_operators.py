@@ -93,6 +93,20 @@ def test_near_duplicate_groups(docs, rows, empty):
     assert near_duplicates.group_near_duplicates(empty).count() == 0
 
 
+def test_links_inside_long_lists(spark):
+    """Many variants of one text, some just similar enough to a few others and to no central one."""
+    draw = random.Random(3)
+    base = [f"w{draw.randrange(5000)}" for _ in range(150)]
+    rows = []
+    for i in range(150):
+        words = list(base)
+        for at in draw.sample(range(150), draw.choice([2, 3, 3, 4])):
+            words[at] = f"x{i}-{at}"
+        rows.append((i, " ".join(words)))
+    got = near_duplicates.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r[0]: (r[1], r[2]) for r in got} == brute.near_duplicate_components(rows)
+
+
 def test_benchmark_passages(spark, docs, rows):
     items = [(1, rows[7][1][30:200]), (2, "one"), (3, None), (4, ""), (None, "the same line"), (5, rows[14][1])]
     found = decontamination.find_benchmark_words(docs, spark.createDataFrame(items, "item_id int, text string"))

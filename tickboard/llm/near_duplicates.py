@@ -1,10 +1,14 @@
 """Groups near-duplicate documents by an inverted join over MinHash signatures.
 
 Documents with equal shingle sets count once. Each is posted under every coordinate-value pair of
-its signature. A short list of postings gives all its pairs. A long one is never paired off: its
-members are held against its most central documents, those whose signatures collide most often.
-Pairs whose signatures agree in too few coordinates are dropped; the rest are confirmed on the
-full sets, and connected components of the confirmed links are the groups.
+its signature. A short list of postings gives all its pairs. The members of a long one are first
+held against its most central documents, those whose signatures collide most often. Pairs whose
+signatures agree in too few coordinates are dropped; the rest are confirmed on the full sets, and
+connected components of the confirmed links are groups.
+
+A long list whose members are all in one group by then is done. The others may hide links between
+groups. Their members are posted again under pairs of coordinates, which splits the lists, and
+the sets of each split list are compared in blocks. Only links between groups come out of that.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +30,11 @@ SHINGLE, LEAST = 5, 75
 COORDINATES, MATCHES = 32, 9
 #: Members of a list that is paired off whole.
 SHORT = 12
+#: Coordinates are split into this many groups, one less than must agree, so that two agreeing ones
+#: share a group.
+GROUPS = MATCHES - 1
+#: Sets and shingles that are compared in one block.
+BLOCK_SETS, BLOCK_SHINGLES = 1024, 500_000
 _SEEDS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64))
 _TABLE = word_table(WHITE_SPACE)
 
@@ -69,15 +79,18 @@ def _signatures(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "doc_id long, n_shingles long, set_key long, signature array<int>")
 
 
-def _candidates(sets: DataFrame) -> DataFrame:
-    """Pairs a, b of sets whose signatures may agree often enough."""
+def _postings(sets: DataFrame) -> DataFrame:
+    """set_key, place and value of every coordinate that several sets share, and their number."""
     posts = sets.select("set_key", F.posexplode("signature").alias("place", "value"))
     lists = posts.groupBy("place", "value").agg(F.count("*").alias("members")).where("members > 1")
     lists = settle(lists, "posting-lists")
     shared = posts.join(lists, ["place", "value"])
     centrality = shared.groupBy("set_key").agg(F.sum(F.log2("members")).alias("weight"))
-    shared = settle(shared.join(centrality, "set_key"), "postings")
+    return settle(shared.join(centrality, "set_key"), "postings")
+
 
+def _candidates(shared: DataFrame) -> DataFrame:
+    """Pairs a, b of sets that share a short list, or a long one of which b or a is a centre."""
     short = shared.where(F.col("members") <= SHORT).groupBy("place", "value").agg(F.array_sort(F.collect_list("set_key")).alias("keys"))
     pairs = short.select(F.posexplode("keys").alias("i", "a"), "keys").select("a", F.explode(F.slice("keys", F.col("i") + 2, SHORT)).alias("b"))
 
@@ -105,6 +118,11 @@ def _confirmed(texts: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame
     )
     pairs = settle(pairs, "similar-signatures")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+    return _similar(pairs, _full_sets(texts, sets, wanted))
+
+
+def _full_sets(texts: DataFrame, sets: DataFrame, wanted: DataFrame) -> DataFrame:
+    """set_key and shingles of the wanted sets."""
     first = wanted.join(sets, "set_key").select("set_key", "first_doc")
     may = KeyFilter(first, "first_doc")
 
@@ -121,13 +139,74 @@ def _confirmed(texts: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame
             yield pa.record_batch([pa.array(key.view(np.int64)), values], names=["set_key", "shingles"])
 
     full = texts.mapInArrow(run, "set_key long, shingles array<long>").join(wanted, "set_key", "left_semi").dropDuplicates(["set_key"])
-    full = settle(full, "full-sets")
+    return settle(full, "full-sets")
+
+
+def _similar(pairs: DataFrame, full: DataFrame) -> DataFrame:
     joined = pairs.join(full.withColumnsRenamed({"set_key": "a", "shingles": "x"}), "a")
     joined = joined.join(full.withColumnsRenamed({"set_key": "b", "shingles": "y"}), "b")
     both = F.size(F.array_intersect("x", "y"))
     return joined.where(100 * both >= LEAST * (F.size("x") + F.size("y") - both)).select("a", "b")
 
 
+def _similar_in_block(block: pa.Table) -> pa.Table:
+    """The pairs of sets of different groups in a block that are similar enough.
+
+    Shingles are cut to 32 bits, so counts may be off by one; the pairs are confirmed later.
+    """
+    lists = block.column("shingles").combine_chunks()
+    values, n = np.asarray(lists.flatten()), np.asarray(pc.list_value_length(lists), dtype=np.int64)
+    group, m = np.asarray(block.column("component_id")), len(n)
+    _, column, count = np.unique(values, return_inverse=True, return_counts=True)
+    several = count[column] > 1
+    row, column = np.repeat(np.arange(m), n)[several], (np.cumsum(count > 1) - 1)[column[several]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    both = np.zeros((m, m), dtype=np.float32)
+    width = 4096
+    for low in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        a, b = np.searchsorted(column, [low, low + width])
+        held = np.zeros((m, min(width, int(column[b - 1]) - low + 1)), dtype=np.float32)
+        held[row[a:b], column[a:b] - low] = 1
+        both += held @ held.T
+    near = 100 * (both + 1) >= LEAST * (n[:, None] + n - both - 1)
+    a, b = np.nonzero(np.triu(near & (group[:, None] != group), 1))
+    keys = block.column("set_key")
+    return pa.table({"a": keys.take(pa.array(a)), "b": keys.take(pa.array(b))})
+
+
+def _links_between(texts: DataFrame, sets: DataFrame, shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """Links a, b between sets of different groups that meet in long lists only.
+
+    `groups` has set_key, n_shingles and component_id.
+    """
+    several = (F.min("component_id") != F.max("component_id")).alias("several")
+    held = shared.where(F.col("members") > SHORT).select("set_key", "place", "value").join(groups, "set_key")
+    open_ = held.groupBy("place", "value").agg(several).where("several").drop("several")
+    places = held.join(open_, ["place", "value"]).groupBy("set_key", "component_id", "n_shingles")
+    places = places.agg(F.collect_list(F.struct("place", "value")).alias("places")).where(F.size("places") >= MATCHES)
+    later = F.filter("places", lambda y: (y["place"] > F.col("x.place")) & (y["place"] % GROUPS == F.col("x.place") % GROUPS))
+    posts = (
+        places.select("*", F.explode("places").alias("x"))
+        .select("set_key", "component_id", "n_shingles", "x", F.explode(later).alias("y"))
+        .select("set_key", "component_id", "n_shingles", F.xxhash64("x", "y").alias("key"))
+    )
+    posts = settle(posts, "pair-postings")
+    parts = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+    lists = posts.groupBy("key").agg(several, parts.alias("parts"), F.count("*").alias("members"), F.bit_xor(F.xxhash64("set_key")).alias("who"))
+    # Lists with the same members are compared once.
+    lists = lists.where("several").groupBy("who", "members", "parts").agg(F.min("key").alias("key")).select("key", "parts")
+    posts = settle(posts.join(lists, "key"), "open-lists")
+    full = _full_sets(texts, sets, posts.select("set_key").distinct())
+    short = full.select("set_key", F.transform("shingles", lambda x: F.shiftright(x, 32).cast("int")).alias("shingles"))
+    part = F.pmod(F.xxhash64("set_key"), F.col("parts")).cast("int")
+    blocks = posts.withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    blocks = blocks.select("key", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "set_key", "component_id")
+    pairs = blocks.join(short, "set_key").groupBy("key", "i", "j").applyInArrow(_similar_in_block, "a long, b long")
+    pairs = settle(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "similar-in-blocks")
+    return _similar(pairs, full)
+
+
 def components(links: DataFrame) -> DataFrame:
     """node and root, the least node it is linked with over any number of links.
 
@@ -163,15 +242,22 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("first_doc"), F.any_value("n_shingles").alias("n_shingles"), F.any_value("signature").alias("signature")
     )
     sets = settle(sets, "shingle-sets")
-    links = _confirmed(texts, sets, _candidates(sets))
-    named = sets.select("set_key", "first_doc")
-    by_doc = (
-        links.join(named.withColumnsRenamed({"set_key": "a", "first_doc": "first_a"}), "a")
-        .join(named.withColumnsRenamed({"set_key": "b", "first_doc": "first_b"}), "b")
-        .select(F.col("first_a").alias("a"), F.col("first_b").alias("b"))
-    )
-    roots = components(by_doc)
-    group = named.join(roots, F.col("first_doc") == F.col("node"), "left").select("set_key", F.coalesce("root", "first_doc").alias("component_id"))
+    shared = _postings(sets)
+    named = sets.select("set_key", "first_doc", "n_shingles")
+
+    def by_doc(links: DataFrame) -> DataFrame:
+        links = links.join(named.select(F.col("set_key").alias("a"), F.col("first_doc").alias("first_a")), "a")
+        links = links.join(named.select(F.col("set_key").alias("b"), F.col("first_doc").alias("first_b")), "b")
+        return links.select(F.col("first_a").alias("a"), F.col("first_b").alias("b"))
+
+    def grouped(roots: DataFrame) -> DataFrame:
+        group = named.join(roots, F.col("first_doc") == F.col("node"), "left")
+        return group.select("set_key", "n_shingles", F.coalesce("root", "first_doc").alias("component_id"))
+
+    roots = components(by_doc(_confirmed(texts, sets, _candidates(shared))))
+    between = by_doc(_links_between(texts, sets, shared, grouped(roots)))
+    roots = components(between.union(roots.select("root", "node")))
+    group = grouped(roots).drop("n_shingles")
     out = signed.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key"))
     return out.join(group, "set_key", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
