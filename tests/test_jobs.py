@@ -5,13 +5,14 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from tickboard import schemas
 from tickboard.functions.envelopes import raw_envelope
 from tickboard.operators import feed, quotes
 from tickboard.plans import boards, jobs
 from tickboard.sources.sinks import read_result
-from tickboard.sources.tables import read_stream, read_table
+from tickboard.sources.tables import read_stream, read_table, read_topic
 from tickboard.streaming import jobs as stream_jobs
 from tickboard.streaming.queries import wait
 
@@ -114,3 +115,37 @@ def test_published_messages_give_back_the_ticks(spark):
     written = spark.read.parquet(f"{out}/messages")
     assert written.count() == 1
     assert sorted((r.symbol, r.price) for r in quotes.parse_quotes(written, keep=("ts",)).collect()) == [("A", 2.5), ('B"é', 3.0)]
+
+
+@pytest.mark.parametrize("source_format, payload", [("json", "string"), ("parquet", "binary")])
+def test_topic_feeds_named_tables(spark, source_format, payload):
+    """Text and byte payloads of any file format give the rows of the batch queries, once each."""
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    real = messages(spark, [(i, 40 * i, envelope("SYM%d" % (i % 5), i % 11)) for i in range(40)] + [(90, 5, None)])
+    end = messages(spark, [(-1, 10**7, envelope("END", 0))])
+    sent = real.union(real.limit(9)).union(end).withColumn("value", F.col("value").cast(payload))
+    sent.write.format(source_format).save(f"{out}/topic")
+    topic = read_topic(spark, source_format, {"path": f"{out}/topic"}, sent.schema)
+    board, top = f"board_{source_format}", f"top_{source_format}"
+    for _ in range(2):
+        wait(stream_jobs.start_topic_tables(topic, board, top, f"{out}/bad", f"{out}/chk", "1 day"))
+    ticks = quotes.quotes_to_ticks(quotes.parse_quotes(real), "publish_ts")
+    for table, want in ((board, boards.leaderboard(ticks)), (top, boards.top_price(ticks))):
+        assert sorted(map(tuple, spark.table(table).drop("batch").collect())) == sorted(map(tuple, want.collect()))
+    assert [r.message_id for r in spark.read.parquet(f"{out}/bad").collect()] == [90]
+
+
+def test_landing_stream_keeps_late_copies_out(spark):
+    """A copy that comes days later, after a restart, changes neither table."""
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    inputs = [
+        [(1, 0, envelope("AAA", 1)), (1, 0, envelope("AAA", 1)), (2, 5, "no json")],
+        [(3, 10**6, envelope("BBB", 2))],
+        [(1, 0, envelope("AAA", 1)), (2, 5, "no json"), (4, 10**6, None)],
+    ]
+    for rows in inputs:
+        messages(spark, rows).coalesce(1).write.mode("append").parquet(f"{out}/quote_messages.parquet")
+        stream = read_stream(spark, out, "quote_messages", max_files_per_trigger=1)
+        wait(stream_jobs.start_landing(stream, f"{out}/ticks", f"{out}/bad", f"{out}/chk"))
+    assert sorted(r.message_id for r in spark.read.parquet(f"{out}/ticks").collect()) == [1, 3]
+    assert sorted(r.message_id for r in spark.read.parquet(f"{out}/bad").collect()) == [2, 4]

@@ -8,6 +8,7 @@ a failure repeats and loses no row; the checkpoint records which batches ran.
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -70,6 +71,40 @@ def batch_writer(
     return write
 
 
+def new_rows_writer(path: str, key: str) -> Callable[[DataFrame, int], None]:
+    """As ``batch_writer``, without rows whose ``key`` an earlier batch wrote.
+
+    Copies are found however late they come, since the table itself tells what it holds.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > 0 and exists(batch.sparkSession, path):
+            known = batch.sparkSession.read.parquet(path).where(F.col("batch") < batch_id)
+            batch = batch.join(known.select(key).distinct(), key, "left_anti").select(*batch.columns)
+        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+    return write
+
+
+def table_writer(
+    table: str, transform: Callable[[DataFrame], DataFrame] | None = None
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function appending to a named table, which it makes if need be.
+
+    The table is partitioned by ``batch``, and a replayed batch replaces its own partition. So a
+    table takes the rows of one stream only.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        out = transform(batch) if transform is not None else batch
+        out = out.withColumn("batch", F.lit(batch_id).cast("long"))
+        if not out.sparkSession.catalog.tableExists(table):
+            out.limit(0).write.partitionBy("batch").format("parquet").saveAsTable(table)
+        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table)
+
+    return write
+
+
 def start_append(
     df: DataFrame,
     path: str,
@@ -78,16 +113,18 @@ def start_append(
     available_now: bool = True,
     processing_time: str | None = None,
     session_settings: Mapping[str, str] | None = None,
+    writer_for: Callable[..., Callable[[DataFrame, int], None]] = batch_writer,
 ) -> StreamingQuery:
     """Start a streaming query appending ``df`` (optionally transformed per batch) to ``path``.
 
-    ``session_settings`` hold for this query only.
+    ``session_settings`` hold for this query only. With ``writer_for=table_writer``, ``path`` is
+    the name of a table.
     """
     prefer_rocksdb_state(df.sparkSession)
     writer = (
         df.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(batch_writer(path, transform))
+        .foreachBatch(writer_for(path, transform))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -117,3 +154,13 @@ def start_complete(
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def start_batches(
+    df: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Start a query that hands each micro-batch to ``write``, which may feed several tables."""
+    writer = df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()

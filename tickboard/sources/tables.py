@@ -4,6 +4,7 @@ A table named ``name`` is the Parquet data at ``{folder}/{name}.parquet``.
 """
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -69,3 +70,20 @@ def read_stream(
     if is_folder(spark, path):
         return reader.load(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").load(folder)
+
+
+def read_topic(
+    spark: SparkSession,
+    source_format: str,
+    options: Mapping[str, str],
+    schema: T.StructType | str | None = None,
+) -> DataFrame:
+    """A message stream from any source that Spark can read, with the payload ``value`` as text.
+
+    ``schema`` is for file sources; topic sources bring their own. Payloads may be bytes or text.
+    """
+    reader = spark.readStream.format(source_format).options(**options)
+    if schema is not None:
+        reader = reader.schema(schema)
+    messages = reader.load()
+    return messages.withColumn("value", messages["value"].cast("string"))

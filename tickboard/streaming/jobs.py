@@ -9,7 +9,7 @@ writes through ``foreachBatch`` into a folder per batch id, so a restart from th
 checkpoint repeats and loses no row.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +51,7 @@ def start_leaderboard(
     price_scale: int | None = boards.EXACT_SCALE,
     available_now: bool = True,
     exact_lateness: bool = False,
+    writer_for: Callable = sinks.batch_writer,
 ) -> StreamingQuery:
     """Append top-``n`` mean rows of every horizon to one table, each window once.
 
@@ -69,6 +70,7 @@ def start_leaderboard(
         transform=lambda batch: leaderboard_rows(boards.rank_means(batch, n)),
         available_now=available_now,
         session_settings=EACH_BRANCH_READS | (EXACT_LATENESS if exact_lateness else {}),
+        writer_for=writer_for,
     )
 
 
@@ -102,6 +104,7 @@ def start_top_price(
     delay: str | None = DEFAULT_DELAY,
     available_now: bool = True,
     exact_lateness: bool = False,
+    writer_for: Callable = sinks.batch_writer,
 ) -> StreamingQuery:
     """Append the highest-priced tick per tumbling window, each window once.
 
@@ -114,6 +117,7 @@ def start_top_price(
         transform=lambda batch: top_price_rows(stamp(batch, tag)),
         available_now=available_now,
         session_settings=EXACT_LATENESS if exact_lateness else None,
+        writer_for=writer_for,
     )
 
 
@@ -146,6 +150,43 @@ def start_quotes(
     return sinks.start_append(parsed, target, checkpoint, available_now=available_now)
 
 
+def start_landing(
+    messages: DataFrame, ticks: str, quarantine: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Land a message stream: bad messages to ``quarantine`` and valid quotes to ``ticks``.
+
+    Each message id lands once, however much later its copies arrive.
+    """
+    land_ticks = sinks.new_rows_writer(ticks, "message_id")
+    land_bad = sinks.new_rows_writer(quarantine, "message_id")
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        distinct = quotes.distinct_messages(batch)
+        land_ticks(quotes.parse_quotes(distinct).withColumnRenamed("publish_ts", "ts"), batch_id)
+        land_bad(quotes.invalid_messages(distinct), batch_id)
+
+    return sinks.start_batches(messages, land, checkpoint, available_now)
+
+
+def start_topic_tables(
+    messages: DataFrame,
+    leaderboard: str,
+    top_price: str,
+    quarantine: str,
+    checkpoint: str,
+    delay: str,
+    available_now: bool = True,
+) -> list[StreamingQuery]:
+    """One topic to two named tables, ``leaderboard`` and ``top_price``; bad messages to a folder."""
+    ticks = message_ticks(messages, delay)
+    common = {"delay": None, "available_now": available_now, "writer_for": sinks.table_writer}
+    return [
+        start_quarantine(messages, quarantine, f"{checkpoint}/quarantine", delay, available_now),
+        start_leaderboard(ticks, leaderboard, f"{checkpoint}/leaderboard", **common),
+        start_top_price(ticks, top_price, f"{checkpoint}/top_price", **common),
+    ]
+
+
 def start_gate(
     polls: DataFrame,
     target: str,

@@ -57,6 +57,14 @@ def stream_quotes_parse(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.read_result(spark, f"{out}/quotes", QUOTE_ROW)
 
 
+def stream_quote_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Invalid messages of the message stream, each once; valid quotes go on to a tick table."""
+    out = run_dir(spark, "stream-quarantine")
+    messages = read_stream(spark, folder, "quote_messages")
+    wait(jobs.start_landing(messages, f"{out}/ticks", f"{out}/quarantine", f"{out}/chk"))
+    return sinks.read_result(spark, f"{out}/quarantine", schemas.QUARANTINE_ROW)
+
+
 def stream_responses_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Status-200 responses from the response stream; the rest go to an error sink."""
     out = run_dir(spark, "stream-gate")
