@@ -162,6 +162,24 @@ def test_packing_holds_every_id_once(docs, rows, empty):
     assert packing.pack(empty, default_path(), end=0).count() == 0
 
 
+def test_packing_joins_similar_documents_across_many_shards(spark, monkeypatch):
+    """Made-up topics with words of their own, of which one is far larger than a shard."""
+    monkeypatch.setattr(packing, "SHARD_DOCS", 100)
+    rng = random.Random(3)
+    names = ["".join(rng.choice("bdfgklmnprst") + rng.choice("aeiou") for _ in range(4)) for _ in range(1230)]
+    common, topics = names[:30], [names[i : i + 30] for i in range(30, 1230, 30)]
+    topic = [i % 40 for i in range(1600)] + [0] * 400
+    text = lambda words: " ".join(rng.choice(words if rng.random() < 0.6 else common) for _ in range(40))
+    docs = spark.createDataFrame([(i, text(topics[t])) for i, t in enumerate(topic)], "doc_id long, text string")
+    pieces = packing.pack(docs.repartition(8), default_path(), end=0).toPandas()
+    shards = pieces.groupby(pieces.sequence_id // 2**32).doc_id.nunique()
+    assert len(shards) >= 15 and shards.max() <= 200
+    pieces["topic"] = [topic[i] for i in pieces.doc_id]
+    pieces = pieces.sort_values(["sequence_id", "offset"])
+    after = pieces.groupby("sequence_id").topic.shift(-1).dropna()
+    assert (after == pieces.topic[after.index]).mean() >= 0.7
+
+
 def test_secrets_by_pattern_and_by_tag(spark):
     key = "AKIA" + "Q7" * 8
     lines = [f'say password = "hunter{i}x99" now' for i in range(3)] + [f"id {key} é", "deadbeef" * 3, "token: abc", None, "plain words"]

@@ -1,7 +1,9 @@
 """Packs documents into training sequences next to lexically similar documents.
 
 Full sequences within one document stand alone. What is left of each document goes to a shard of
-bounded size, which holds a BM25 inverted index over its token ids. A seed document asks the index
+bounded size, which holds a BM25 inverted index over its token ids. Shards are runs of documents
+in the order of two weighted MinHash terms, so documents that share rare terms tend to meet in one
+shard however many shards there are. A seed document asks the index
 for unused neighbours, and these fill its sequence; the one that does not fit is cut, and its rest
 is the next seed. So only the last sequence of a shard has room left.
 """
@@ -16,12 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickboard.llm.arrays import slices
-from tickboard.llm.common import read_documents
+from tickboard.llm.arrays import mix, slices, texts_of
+from tickboard.llm.common import read_documents, settle
 from tickboard.llm.tokens import default_path, encoder, with_end
 
 #: Documents in a shard, on average, and the terms of a seed that are looked up.
 SHARD_DOCS, QUERY_TERMS = 4000, 12
+#: Documents of each shard, on average, whose places in the order set the bounds between shards.
+BOUND_DOCS = 64
 #: The usual constants of BM25: how soon repeats stop to count, and how much length does.
 K1, B = 1.2, 0.75
 
@@ -90,6 +94,79 @@ def fill(ids: np.ndarray, lengths: np.ndarray, size: int) -> Iterator[tuple[int,
         sequence += 1
 
 
+def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The terms of all documents end to end, and the bounds of each document."""
+    raw = texts_of(column.cast(pa.large_binary()).view(pa.large_string()))
+    return raw.data.view("<u4"), raw.bounds // 4
+
+
+def holders_of_terms(pieces: DataFrame) -> np.ndarray:
+    """For each token id, the number of documents that hold it."""
+
+    def count(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(0, np.int64)
+        for batch in source:
+            more = np.bincount(_terms(batch.column("terms"))[0], minlength=len(held))
+            more[: len(held)] += held
+            held = more
+        at = np.flatnonzero(held)
+        yield pa.record_batch([pa.array(at), pa.array(held[at])], names=["term", "n"])
+
+    rows = pieces.select("terms").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    term = np.asarray(rows["term"])
+    out = np.zeros(term.max(initial=-1) + 1, np.int64)
+    out[term] = np.asarray(rows["n"])
+    return out
+
+
+def minhash_ranks(holders: np.ndarray) -> np.ndarray:
+    """Two random orders of all terms, in which rare terms tend to come first.
+
+    Two documents have the same first term with the probability of their weighted Jaccard
+    similarity, where BM25's rarity is the weight. Terms of a single document come last.
+    """
+    n, ranks = holders.max(initial=0), np.zeros((2, len(holders)), np.int64)
+    rarity = np.where(holders > 1, np.log1p((n - holders + 0.5) / (holders + 0.5)), 1e-9)
+    for i, rank in enumerate(ranks):
+        hashes = mix(np.arange(len(holders), dtype=np.uint64) + np.uint64((i + 1) << 32))
+        waits = -np.log(((hashes >> np.uint64(12)) + np.uint64(1)) / 2.0**53) / rarity
+        rank[np.argsort(waits, kind="stable")] = np.arange(len(holders))
+    return ranks
+
+
+def with_shards(pieces: DataFrame) -> DataFrame:
+    """Puts documents with the same MinHash terms into one shard, in the column shard.
+
+    Where too many share the first term, the second one splits them, and then the hash `place`.
+    """
+    ranks = pieces.sparkSession.sparkContext.broadcast(minhash_ranks(holders_of_terms(pieces)))
+
+    def order(batch: pa.RecordBatch) -> np.ndarray:
+        terms, bounds = _terms(batch.column("terms"))
+        first, second = (np.minimum.reduceat(rank[terms], bounds[:-1]) for rank in ranks.value)
+        return first << 41 | second << 19 | np.asarray(batch.column("place")) & (2**19 - 1)
+
+    def orders(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in source:
+            if batch.num_rows:
+                yield pa.record_batch([pa.array(order(batch))], names=["at"])
+
+    every = max(1, SHARD_DOCS // BOUND_DOCS)
+    some = pieces.where(F.pmod(F.shiftright("place", 19), F.lit(every)) == 0).select("place", "terms")
+    some = np.sort(np.asarray(some.mapInArrow(orders, "at long").toArrow()["at"]))
+    shards = max(1, len(some) * every // SHARD_DOCS)
+    bounds = some[np.arange(1, shards) * len(some) // shards]
+
+    def place(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in source:
+            if batch.num_rows:
+                shard = np.searchsorted(bounds, order(batch), side="right")
+                yield pa.record_batch([*(batch.column(c) for c in kept), pa.array(shard)], names=[*kept, "shard"])
+
+    kept = [c for c in pieces.columns if c not in ("place", "terms")]
+    return pieces.mapInArrow(place, pieces.select(*kept).schema.add("shard", "long"))
+
+
 def pack(docs: DataFrame, tokenizer: str, end: int, size: int = 1024) -> DataFrame:
     """Where each piece of each document goes, in sequences of `size` ids.
 
@@ -104,12 +181,16 @@ def pack(docs: DataFrame, tokenizer: str, end: int, size: int = 1024) -> DataFra
             ids, bounds = with_end(*encoder(tokenizer).encode(batch.column("text")), end)
             raw, full, rest = ids.astype("<u4").tobytes(), [], []
             small = ids.astype("<u2") if ids.max(initial=0) < 2**16 else ids
+            held = np.unique(np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)) << 32 | ids)
+            cuts = np.searchsorted(held >> 32, np.arange(len(bounds))).tolist()
+            terms = held.astype("<u4")
             for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
                 cut = b - (b - a) % size
                 full.append([zlib.crc32(raw[4 * i : 4 * (i + size)]) for i in range(a, cut, size)])
                 rest.append(small[cut:b].tobytes())
-            columns = [batch.column("doc_id"), batch.column("shard"), pa.array(np.diff(bounds)), pa.array(full, pa.list_(pa.int64())), pa.array(rest, pa.binary())]
-            yield pa.record_batch(columns, names=["doc_id", "shard", "doc_tokens", "full", "rest"])
+            columns = [batch.column("doc_id"), batch.column("place"), pa.array(np.diff(bounds)), pa.array(full, pa.list_(pa.int64())), pa.array(rest, pa.binary())]
+            columns.append(pa.array([terms[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()))
+            yield pa.record_batch(columns, names=["doc_id", "place", "doc_tokens", "full", "rest", "terms"])
 
     def deal(table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc_id", "ascending"), ("doc_tokens", "ascending")])
@@ -132,10 +213,10 @@ def pack(docs: DataFrame, tokenizer: str, end: int, size: int = 1024) -> DataFra
         columns |= {"doc_tokens": tokens[doc] if doc else [], "sequence_id": sequence, "offset": offset}
         return pa.table({k: v if isinstance(v, pa.ChunkedArray) else pa.array(v, pa.int64()) for k, v in columns.items()})
 
-    shards = max(1, docs.count() // SHARD_DOCS)
     place = F.xxhash64(F.coalesce(F.col("doc_id"), F.monotonically_increasing_id()), F.length("text"))
-    texts = docs.select(F.col("doc_id").cast("long"), F.pmod(place, F.lit(shards)).alias("shard"), F.col("text"))
-    pieces = texts.mapInArrow(encode, "doc_id long, shard long, doc_tokens long, full array<long>, rest binary")
+    texts = docs.select(F.col("doc_id").cast("long"), place.alias("place"), F.col("text"))
+    pieces = texts.mapInArrow(encode, "doc_id long, place long, doc_tokens long, full array<long>, rest binary, terms binary")
+    pieces = with_shards(settle(pieces, "token-pieces"))
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
     return pieces.groupBy("shard").applyInArrow(deal, schema)
 
