@@ -4,6 +4,7 @@ All texts, and the credentials in them, are made up for the tests. The rows incl
 and repeated texts, a long text, repeated rows and extra columns.
 """
 
+import functools
 import hashlib
 import os
 import random
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tickboard.llm import decontamination, language_id, near_duplicates, packing, quality_ratio, quality_rules, secrets, token_files
+from tickboard.llm import decontamination, language_id, near_duplicates, packing, quality_ratio, quality_rules, repeats, secrets, token_files
+from tickboard.llm.common import KeyFilter
 from tickboard.llm.substring_dedup import SuffixAutomaton, drop_repeated_passages
 from tickboard.llm.suffix_dedup import drop_repeated_strings, repeated_starts
 from tickboard.llm.tokens import default_path, encoder
@@ -80,6 +82,23 @@ def test_repeated_strings_are_removed(docs, rows, empty):
     assert drop_repeated_strings(empty).count() == 0
 
 
+def test_repeats_with_unsorted_ids_and_a_full_filter(spark, monkeypatch):
+    """Made-up copies of one text, and parts of it elsewhere; the filter lets every key through."""
+    monkeypatch.setattr(repeats, "KeyFilter", functools.partial(KeyFilter, bits=6))
+    rng = random.Random(8)
+    text = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(n))
+    whole = text(120)
+    part = lambda: " ".join(whole.split()[(a := rng.randrange(60)) : a + 50])
+    rows = [(i, whole) for i in range(10, 30)] + [(i, f"{text(30)} {part()} {text(30)}") for i in range(30, 60)]
+    docs = spark.createDataFrame(rows[::-1], "doc_id long, text string").coalesce(1)
+    got = {r[0]: tuple(r[1:]) for r in drop_repeated_passages(docs, 20).collect()}
+    assert got == brute.without_earlier_windows(rows, 20)
+    rows = [(i, whole) for i in range(10, 12)] + [(60, f"{text(30)} {part()} {text(30)}")]
+    docs = spark.createDataFrame(rows[::-1], "doc_id long, text string").coalesce(1)
+    got = {r[0]: tuple(r[1:]) for r in drop_repeated_strings(docs, 100).collect()}
+    assert got == brute.without_repeated_bytes(rows, 100)
+
+
 def test_suffix_order_finds_repeats_with_zero_bytes():
     data = np.frombuffer(b"\0a\0a\0a\0a\0b" * 9, np.uint8)
     raw = data.tobytes()

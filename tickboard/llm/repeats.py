@@ -162,8 +162,12 @@ def shared_windows(
     def bodies(batch, data, runs):
         doc = np.asarray(batch.column("doc_id").fill_null(0), dtype=np.int64)
         at = np.flatnonzero(wanted.has(runs.passage.view(np.int64) ^ doc[runs.row]))
-        _, one = np.unique(runs.passage[at], return_index=True)
-        at = at[one]
+        # The filter may let through other documents than first_doc, so each keeps its own row.
+        who = np.asarray(batch.column("doc_id").dictionary_encode("encode").indices)[runs.row]
+        at = at[np.lexsort((who[at], runs.passage[at]))]
+        new = np.ones(len(at), dtype=bool)
+        new[1:] = (runs.passage[at[1:]] != runs.passage[at[:-1]]) | (who[at[1:]] != who[at[:-1]])
+        at = at[new]
         blob = data.tobytes()
         body = pa.array([blob[a:b] for a, b in zip(runs.low[at].tolist(), runs.high[at].tolist())], pa.binary())
         return pa.record_batch(
