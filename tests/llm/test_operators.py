@@ -266,6 +266,21 @@ def test_quality_counts_and_verdicts(spark, docs, rows, empty):
     assert quality_ratio.judge_quality(empty, ratios).count() == 0
 
 
+def test_clean_documents_of_a_common_language_are_kept(spark, tables):
+    """French documents are there three times, but the trusted ones stay as they are."""
+    docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text", "lang")
+    labels = spark.read.parquet(f"{tables}/labels.parquet")
+    good = (F.col("quality") == 1) & (F.col("toxic") == 0)
+    copies = [docs.where("lang = 'fr'").withColumn("doc_id", F.col("doc_id") + F.lit(i * 10**7)) for i in (1, 2)]
+    ratios = quality_ratio.likelihood_ratios(docs.union(copies[0]).union(copies[1]), labels.where(good & (F.col("doc_id") % 2 == 0)))
+    judged = quality_ratio.judge_quality(docs, ratios).select("doc_id", "base_failed", "kept").toPandas()
+    held = labels.where(F.col("doc_id") % 2 == 1).withColumn("good", good).join(docs.select("doc_id", "lang"), "doc_id").toPandas()
+    held = held.merge(judged[~judged.base_failed], on="doc_id")
+    clean = held[held.good]
+    assert clean.kept.mean() >= 0.95 and clean[clean.lang == "fr"].kept.mean() >= 0.95
+    assert held[held.quality == 0].kept.mean() <= 0.5
+
+
 def test_pipeline_keeps_clean_documents_once(spark, rows):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     data = [(i, t, "en", "s", 1) for i, t in rows] + [(4, rows[4][1], "en", "s", 1)]

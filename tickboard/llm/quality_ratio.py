@@ -1,8 +1,9 @@
 """Quality rules and an n-gram likelihood ratio, in built-in column expressions only.
 
 Words and word pairs are hashed into a fixed number of buckets. Two multinomials are counted over
-the buckets: one over all documents, one over a trusted target. A document's ratio is the mean
-log-likelihood ratio of its n-grams; below a fixed threshold it reads unlike the target.
+the buckets: one over a trusted target, one over all documents, where each language weighs as much
+as in the target. A document's ratio is the mean log-likelihood ratio of its n-grams; below a fixed
+threshold it reads unlike the target.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickboard.llm.common import read_documents
+from tickboard.llm.common import read_documents, settle
 from tickboard.sources.tables import table_path
 
 BUCKETS = 2**14
@@ -41,23 +42,36 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def likelihood_ratios(docs: DataFrame, trusted: DataFrame, most: int = TRUSTED) -> np.ndarray:
-    """Per bucket, the log of its share in trusted documents over its share in all documents.
+    """Per bucket, the log of its count in trusted documents over the count expected there.
 
-    `trusted` names documents by doc_id; a hash of the id picks `most` of them.
+    `trusted` names documents by doc_id; a hash of the id picks `most` of them. The expected count
+    is that of trusted documents that read like all documents of their language (column lang, if
+    there is one). So it does not matter how common a language is, and one without trusted
+    documents is not held against a text. An n-gram is not expected for its own occurrence, which
+    would count against every other document of a small table.
     """
     chosen = trusted.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    texts = _texts(docs).join(F.broadcast(chosen.withColumn("trusted", F.lit(1))), "doc_id", "left")
+    language = F.xxhash64("lang") if "lang" in docs.columns else F.lit(0)
+    texts = docs.select("doc_id", language.alias("language"), F.coalesce("text", F.lit("")).alias("text")).withColumn("words", _words())
+    texts = texts.join(F.broadcast(chosen.withColumn("trusted", F.lit(1))), "doc_id", "left")
     counts = (
-        texts.select("trusted", F.explode(F.concat(F.transform("words", _word), F.transform("words", _pair))).alias("bucket"))
-        .groupBy("bucket")
+        texts.select("language", "trusted", F.explode(F.concat(F.transform("words", _word), F.transform("words", _pair))).alias("bucket"))
+        .groupBy("language", "bucket")
         .agg(F.count("*").alias("all"), F.count("trusted").alias("trusted"))
+    )
+    counts = settle(counts, "ngram-counts")
+    weights = counts.groupBy("language").agg((F.sum("trusted") / F.sum("all")).alias("weight"))
+    rows = (
+        counts.join(weights, "language")
+        .groupBy("bucket")
+        .agg(F.sum("trusted").alias("found"), F.sum((F.col("all") - 1) * F.col("weight")).alias("expected"))
         .collect()
     )
-    all_, target = np.full(BUCKETS, SMOOTHING), np.full(BUCKETS, SMOOTHING)
-    for bucket, n, k in counts:
-        all_[bucket] += n
-        target[bucket] += k
-    return np.log(target / target.sum()) - np.log(all_ / all_.sum())
+    found, expected = np.full(BUCKETS, SMOOTHING), np.full(BUCKETS, SMOOTHING)
+    for bucket, n, like_all in rows:
+        found[bucket] += n
+        expected[bucket] += like_all
+    return np.log(found) - np.log(expected)
 
 
 def _repeated_words() -> tuple[Column, Column]:
