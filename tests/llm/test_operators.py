@@ -292,6 +292,34 @@ def test_pipeline_keeps_clean_documents_once(spark, rows):
     assert kept == {i for i, t in rows if t and t.strip() and groups[i][1] == i and not hit[i][1]}
 
 
+def test_pipeline_keeps_documents_and_columns(spark):
+    """No document has a lang, one benchmark item is a single word, and columns have names that stages could use."""
+    extra = ["score", "lang_pred", "first_id", "hit_id", "_text", "_letter", "has_letter", "text_key", "found_lang", "first", "docs"]
+    rng = random.Random(2)
+    text = lambda: " ".join("".join(rng.choice("abcdefg") for _ in range(5)) for _ in range(40))
+    passage = text()
+    rows = [(i, f"{text()} the", None, *(f"{c}{i}" for c in extra)) for i in range(6)] + [(6, passage, None, *extra)]
+    docs = spark.createDataFrame(rows, f"doc_id long, text string, lang string, {' string, '.join(extra)} string")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.createDataFrame([(1, "the"), (2, passage)], "item_id int, text string").write.parquet(f"{folder}/benchmark.parquet")
+    kept = docs
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, kept, folder)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == rows[:6]
+
+
+def test_languages_are_filled_in_and_chosen(spark, tables):
+    docs = spark.read.parquet(f"{tables}/documents.parquet").where("text rlike '[a-z]{3}'")
+    hidden = docs.withColumn("lang", F.when(F.col("doc_id") % 2 == 0, F.col("lang")))
+    found = corpus_pipeline.keep_known_languages(spark, hidden, tables)
+    both = found.select("doc_id", "lang").join(docs.select("doc_id", F.col("lang").alias("truth")), "doc_id").where("truth is not null")
+    assert both.count() == docs.where("lang is not null").count()
+    assert both.where("lang = truth").count() >= 0.97 * both.count()
+    french = corpus_pipeline.keep_known_languages(spark, hidden, tables, ["fr"])
+    assert {r[0] for r in french.where("doc_id % 2 = 1").select("lang").distinct().collect()} == {"fr"}
+
+
 def test_hash_of_kept_text(spark, tables):
     from tickboard.llm.substring_dedup import substring_dedup
 

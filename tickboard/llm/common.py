@@ -14,6 +14,14 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "documents"))
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """`name`, with as many marks behind it as it takes to be no column of the frame."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def settle(df: DataFrame, name: str) -> DataFrame:
     """Writes a frame to the shared working folder and reads it back.
 

@@ -66,16 +66,17 @@ def _benchmark_windows(items: DataFrame, length: int) -> DataFrame:
     return texts.mapInArrow(rows, "item_id string, size int, fingerprint long, window long")
 
 
-def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
+def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, length: int = 10, least: int = 1) -> DataFrame:
     """Per document: doc_id, n_words, hit_words and items.
 
-    A window is `length` consecutive words of a benchmark item, or a whole item of fewer words.
+    A window is `length` consecutive words of a benchmark item, or a whole item of fewer words but
+    at least `least`; shorter items are left out.
     hit_words are the places of all document words inside a window, items the ids (as text,
     sorted) of the items whose windows occur. ASCII letters count as lower case. Nulls have no
     words; items without words or id name nothing. Repeated rows are each judged alike; other
     columns are ignored. An empty benchmark hits nothing.
     """
-    windows = settle(_benchmark_windows(benchmark, length), "benchmark-windows")
+    windows = settle(_benchmark_windows(benchmark, length).where(F.col("size") >= least), "benchmark-windows")
     prints, wholes = KeyFilter(windows, "fingerprint"), KeyFilter(windows, "window")
     sizes = [row[0] for row in windows.select("size").distinct().collect()]
 

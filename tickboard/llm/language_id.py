@@ -16,14 +16,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickboard.llm.arrays import Texts, lower_ascii, mix, slices, texts_of
-from tickboard.llm.common import read_documents
+from tickboard.llm.arrays import Texts, lower_ascii, mix, slices, texts_of, whole_windows
+from tickboard.llm.common import free_name, read_documents
 
 UNKNOWN = "und"
 #: An n-gram is this many bytes. A language keeps those with at least this share of its n-grams
 #: (so at most 1 / RARE of them) and at least this part of the share they have in any language.
 SIZE, RARE, PART = 4, 2e-6, 0.15
-#: Slots of the filter, each with a bit for up to 64 languages, and slots per n-gram.
+#: Slots of the filter, each with a bit for every language, and slots per n-gram.
 SLOTS, PROBES = 2**22, 3
 
 
@@ -36,10 +36,7 @@ def _grams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     for i in range(SIZE):
         grams = grams << np.uint32(8) | data[i : i + n]
     blank = (data[:n] == 0x20) & (data[1 : n + 1] == 0x20)
-    whole = np.ones(n, dtype=bool)
-    for i in range(1, SIZE):
-        whole[np.clip(texts.bounds[1:-1] - i, 0, max(n - 1, 0))] = False
-    at = np.flatnonzero(whole & ~blank) if n else np.zeros(0, np.int64)
+    at = np.flatnonzero(whole_windows(texts.bounds, SIZE, n) & ~blank)
     return grams[at], at
 
 
@@ -50,7 +47,7 @@ def _slots(grams: np.ndarray) -> list[np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageFilter:
-    """The filter's slots, and per language its name and the share of false positives."""
+    """The filter's slots, in rows of up to 64 languages, and per language its name and the share of false positives."""
 
     slots: np.ndarray
     names: list[str]
@@ -58,32 +55,33 @@ class LanguageFilter:
 
     @classmethod
     def of(cls, languages: dict[str, np.ndarray]) -> LanguageFilter:
-        kind = next(k for k in (np.uint8, np.uint16, np.uint32, np.uint64) if len(languages) <= np.iinfo(k).bits)
-        slots = np.zeros(SLOTS, dtype=kind)
+        kind = next((k for k in (np.uint8, np.uint16, np.uint32) if len(languages) <= np.iinfo(k).bits), np.uint64)
+        slots = np.zeros((-(-len(languages) // np.iinfo(kind).bits) or 1, SLOTS), dtype=kind)
         for i, grams in enumerate(languages.values()):
+            row, bit = divmod(i, 64)
             for place in _slots(grams):
-                slots[place] |= kind(1 << i)
-        wrong = [np.mean((slots >> kind(i)) & kind(1)) ** PROBES for i in range(len(languages))]
+                slots[row, place] |= kind(1 << bit)
+        wrong = [np.mean((slots[i // 64] >> kind(i % 64)) & kind(1)) ** PROBES for i in range(len(languages))]
         return cls(slots, list(languages), np.array(wrong))
 
     def shares(self, texts: Texts) -> np.ndarray:
         """Per text and language, the share of n-grams that belong to it, without false ones."""
         grams, at = _grams(texts)
         first, *others = _slots(grams)
-        bits = self.slots[first]
+        bits = self.slots[:, first]
         for place in others:
-            bits &= self.slots[place]
+            bits &= self.slots[:, place]
         cuts = np.searchsorted(at, texts.bounds)
         total = np.maximum(np.diff(cuts), 1)
         out = np.zeros((len(total), len(self.names)))
         for i, wrong in enumerate(self.wrong):
-            hits = np.append(0, np.cumsum((bits >> bits.dtype.type(i)) & bits.dtype.type(1), dtype=np.int64)) if len(grams) else np.zeros(1, np.int64)
+            hits = np.append(0, np.cumsum((bits[i // 64] >> bits.dtype.type(i % 64)) & bits.dtype.type(1), dtype=np.int64)) if len(grams) else np.zeros(1, np.int64)
             out[:, i] = np.clip((np.diff(hits[cuts]) / total - wrong) / (1 - wrong), 0, 1)
         return out
 
 
 def learn_languages(docs: DataFrame) -> LanguageFilter:
-    """Learns the filter from all rows with a text and a lang; there may be up to 64 languages."""
+    """Learns the filter from all rows with a text and a lang; without any, it knows no language."""
 
     def count(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = defaultdict(list)
@@ -116,28 +114,29 @@ def learn_languages(docs: DataFrame) -> LanguageFilter:
     return LanguageFilter.of({name: np.asarray(own["gram"], np.uint32) for name, own in sorted(rows.groupby("lang"))})
 
 
-def identify_language(docs: DataFrame, model: LanguageFilter) -> DataFrame:
-    """Adds lang_pred and score, the share of the text's n-grams that fit it, to every row.
+def identify_language(docs: DataFrame, model: LanguageFilter, lang: str = "lang_pred", score: str = "score") -> DataFrame:
+    """Adds the language and its score, the share of the text's n-grams that fit it, to every row.
 
-    lang_pred is `und` with score 0 where the text is null or has no letter. Ties go to the
-    language that comes first by name. Other columns stay as they are, but for columns named
-    lang_pred or score, which are replaced.
+    The language is `und` with score 0 where the text is null or has no letter, or the model knows
+    no language. Ties go to the language that comes first by name. Other columns stay as they are,
+    but for columns of the names given, which are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(source):
             shares = shared.value.shares(texts_of(batch.column("text")))
-            letters = np.asarray(batch.column("_letter").cast(pa.uint8())).astype(bool)
+            letters = np.asarray(batch.column(has_letter).cast(pa.uint8())).astype(bool)
             best = shares.argmax(axis=1) if shares.shape[1] else np.zeros(len(shares), np.int64)
             names = [shared.value.names[i] if ok and shares.shape[1] else UNKNOWN for i, ok in zip(best, letters)]
-            score = np.where(letters, shares.max(axis=1, initial=0), 0.0)
-            yield pa.record_batch([*(batch.column(c) for c in kept), pa.array(names, pa.string()), pa.array(score)], names=[*kept, "lang_pred", "score"])
+            fit = np.where(letters, shares.max(axis=1, initial=0), 0.0)
+            yield pa.record_batch([*(batch.column(c) for c in kept), pa.array(names, pa.string()), pa.array(fit)], names=[*kept, lang, score])
 
-    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    schema = docs.select(*kept).schema.add("lang_pred", "string").add("score", "double")
+    kept = [c for c in docs.columns if c.lower() not in (lang.lower(), score.lower())]
+    schema = docs.select(*kept).schema.add(lang, "string").add(score, "double")
+    has_letter = free_name(docs, "has_letter")
     letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return docs.select(*kept, letter.alias("_letter")).mapInArrow(run, schema)
+    return docs.select(*kept, letter.alias(has_letter)).mapInArrow(run, schema)
 
 
 def _remainder(parts: int) -> Column:
