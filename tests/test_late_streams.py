@@ -12,12 +12,16 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tickboard import schemas
+from tickboard.plans import boards
 from tickboard.sources.sinks import read_result
-from tickboard.sources.tables import read_stream
+from tickboard.sources.tables import read_stream, read_table
 from tickboard.streaming import jobs
+from tickboard.streaming.lateness import start_late_report
 from tickboard.streaming.queries import wait
+from tickboard.streaming.standings import open_leaderboard
 
 BASE = 1_748_822_400  # 2025-06-02 00:00:00 UTC, a multiple of 300 s
 DELAY = 10
@@ -103,27 +107,78 @@ def test_top_price_drops_rows_of_windows_closed_by_the_batch_watermark(spark, so
     assert ("ZZZ", 50.0, text(300), "1") not in got
 
 
-def test_leaderboard_means_count_only_rows_of_open_windows(spark, source):
+@pytest.mark.parametrize("horizons", [[(60, 10, "1")], [(60, 10, "1"), (300, 10, "5"), (900, 10, "15")]])
+def test_leaderboard_means_count_only_rows_of_open_windows(spark, source, horizons):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     ticks = read_stream(spark, source, "quote_ticks", max_files_per_trigger=1)
     wait(
         jobs.start_leaderboard(
-            ticks, f"{out}/sink", f"{out}/chk", [(60, 10, "1")], n=3,
+            ticks, f"{out}/sink", f"{out}/chk", horizons, n=3,
             delay=f"{DELAY} seconds", exact_lateness=True,
         )
     )
     got = sorted(
-        (r.symbol, round(r.average, 9), r.timestamp)
+        (r.symbol, round(r.average, 9), r.timestamp, r.aggregation_type)
         for r in read_result(spark, f"{out}/sink", schemas.LEADERBOARD_ROW).collect()
     )
     sums = {}
-    for end, s, p in counted_pairs(60, 10):
-        total, n = sums.get((end, s), (0.0, 0))
-        sums[(end, s)] = (total + p, n + 1)
+    for size, slide, tag in horizons:
+        for end, s, p in counted_pairs(size, slide):
+            total, n = sums.get((tag, end, s), (0.0, 0))
+            sums[(tag, end, s)] = (total + p, n + 1)
     ranked = {}
-    for (end, s), (total, n) in sums.items():
-        ranked.setdefault(end, []).append((-(total / n), s))
+    for (tag, end, s), (total, n) in sums.items():
+        ranked.setdefault((tag, end), []).append((-(total / n), s))
     expected = sorted(
-        (s, round(-neg, 9), text(end)) for end, rows in ranked.items() for neg, s in sorted(rows)[:3]
+        (s, round(-neg, 9), text(end), tag) for (tag, end), rows in ranked.items() for neg, s in sorted(rows)[:3]
     )
     assert got == expected
+
+
+def test_late_ticks_are_counted_per_batch(spark, source):
+    """One tick of the third batch comes too late for all its windows of a minute, but not for all longer ones."""
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    ticks = read_stream(spark, source, "quote_ticks", max_files_per_trigger=1)
+    for _ in range(2):
+        wait(start_late_report(ticks, f"{out}/report", f"{out}/chk", delay=DELAY))
+    got = {(r.batch, r.aggregation_type): (r.ticks, r.late_ticks, r.lost_ticks) for r in spark.read.parquet(f"{out}/report").collect()}
+    latest = None
+    for i, batch in enumerate(BATCHES):
+        valid = [t for t, s, p in batch if s is not None and p is not None]
+        for size, tag in ((60, "1"), (300, "5"), (900, "15")):
+            ends = [[k * 10 + size for k in range(t // 10 - size // 10 + 1, t // 10 + 1)] for t in valid]
+            passed = [[latest is not None and end <= latest - DELAY for end in own] for own in ends]
+            assert got[(i, tag)] == (len(valid), sum(map(any, passed)), sum(map(all, passed)))
+        latest = max([latest or 0, *valid])
+    assert got[(2, "1")][2] == 1 and got[(2, "15")][2] == 0
+
+
+def test_panes_hold_less_state_and_give_the_same_rows(spark, source):
+    """With a delay that makes nothing late, panes give the leaderboard of a table and need far fewer state rows."""
+    ticks = read_stream(spark, source, "quote_ticks", max_files_per_trigger=1)
+    want = sorted(tuple(r) for r in boards.leaderboard(read_table(spark, source, "quote_ticks").where("symbol <> 'END'")).collect())
+    most = {}
+    for panes in (True, False):
+        out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        query = jobs.start_leaderboard(ticks, f"{out}/sink", f"{out}/chk", delay="1 hour", closed_panes=panes)
+        wait(query)
+        got = read_result(spark, f"{out}/sink", schemas.LEADERBOARD_ROW).where("symbol <> 'END'")
+        assert sorted(tuple(r) for r in got.collect()) == want
+        most[panes] = max(sum(o["numRowsTotal"] for o in p["stateOperators"]) for p in query.recentProgress)
+    assert most[True] * 20 < most[False]
+
+
+def test_open_windows_are_read_from_the_state_of_a_stopped_stream(spark, source):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = os.path.join(source, "quote_ticks.parquet")
+    os.rename(os.path.join(table, "part-004.parquet"), os.path.join(source, "later.parquet"))
+    start = lambda: wait(jobs.start_leaderboard(read_stream(spark, source, "quote_ticks"), f"{out}/sink", f"{out}/chk", exact_lateness=True))
+    start()
+    latest = max(t for batch in BATCHES[:4] for t, s, p in batch if s and p is not None)
+    board = boards.leaderboard(read_table(spark, source, "quote_ticks"))
+    want = sorted(tuple(r) for r in board.where(F.col("timestamp") > text(latest - DELAY)).collect())
+    assert sorted(tuple(r) for r in open_leaderboard(spark, f"{out}/chk").collect()) == want and want
+    os.rename(os.path.join(source, "later.parquet"), os.path.join(table, "part-005.parquet"))
+    start()
+    published = read_result(spark, f"{out}/sink", schemas.LEADERBOARD_ROW).collect()
+    assert sorted(map(tuple, published)) == sorted(map(tuple, board.collect()))

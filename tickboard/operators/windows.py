@@ -6,8 +6,13 @@ puts each tick in 90 windows. On bounded input the ticks are first reduced to a
 (sum, count) per symbol and pane, the pane being the greatest common divisor of
 size and slide. A pane then enters the running sum of its symbol at the first
 window that holds it and leaves after the last one, so two rows per pane are
-shuffled, not 90. Streams window the ticks directly, since a shared pane
-aggregate cannot safely feed several streaming branches.
+shuffled, not 90.
+
+Streams have three forms. ``windowed_means`` keeps a row of state per symbol and
+open window, with an aggregation for each horizon. ``means_by_window_end`` keeps
+the same rows in one aggregation for all horizons, so that one watermark judges
+each window of a late tick on its own. ``tickboard.streaming.panes`` keeps only
+panes: a row per symbol and open pane, and one per symbol for its recent panes.
 """
 
 from collections.abc import Sequence
@@ -36,7 +41,7 @@ def check_window(size: int, slide: int) -> None:
         raise ValueError("slide may not exceed window size")
 
 
-def _value(price: Column, price_scale: int | None) -> Column:
+def price_value(price: Column, price_scale: int | None) -> Column:
     return price_units(price, price_scale) if price_scale is not None else price
 
 
@@ -49,7 +54,7 @@ def _average(price_scale: int | None) -> Column:
 def mean_by_symbol(ticks: DataFrame, price_scale: int | None = None) -> DataFrame:
     """symbol, average over all input. Partial aggregation absorbs hot symbols."""
     agg = ticks.groupBy("symbol").agg(
-        F.sum(_value(F.col("price"), price_scale)).alias(_SUM), F.count(F.lit(1)).alias(_COUNT)
+        F.sum(price_value(F.col("price"), price_scale)).alias(_SUM), F.count(F.lit(1)).alias(_COUNT)
     )
     return agg.select("symbol", _average(price_scale).alias("average"))
 
@@ -70,7 +75,7 @@ def pane_sums(
         seen = F.unix_micros("received_ts") - F.lit(published_after * 1_000_000)
         first_end = F.greatest(first_end, F.ceil(seen / F.lit(step)) * pane)
     return ticks.groupBy("symbol", start.alias("pane_start"), first_end.alias("first_end")).agg(
-        F.sum(_value(F.col("price"), price_scale)).alias(_SUM), F.count(F.lit(1)).alias(_COUNT)
+        F.sum(price_value(F.col("price"), price_scale)).alias(_SUM), F.count(F.lit(1)).alias(_COUNT)
     )
 
 
@@ -137,7 +142,7 @@ def windowed_mean(
     if ticks.isStreaming or size == slide:
         window = F.window("ts", _seconds(size), _seconds(slide))
         agg = ticks.groupBy("symbol", window.alias("window")).agg(
-            F.sum(_value(F.col("price"), price_scale)).alias(_SUM),
+            F.sum(price_value(F.col("price"), price_scale)).alias(_SUM),
             F.count(F.lit(1)).alias(_COUNT),
         )
         return agg.select("symbol", "window", _average(price_scale).alias("average"))
@@ -145,6 +150,53 @@ def windowed_mean(
     return windows_from_panes(panes, size, slide, price_scale)
 
 
+def check_horizons(horizons: Sequence[tuple[int, int, str]]) -> None:
+    tags = [tag for _, _, tag in horizons]
+    if len(set(tags)) != len(tags) or len(set((s, h) for s, h, _ in horizons)) != len(horizons):
+        raise ValueError("horizons must have distinct tags and distinct windows")
+    for size, slide, _ in horizons:
+        check_window(size, slide)
+
+
+def common_pane(horizons: Sequence[tuple[int, int, str]]) -> int:
+    """The longest pane in seconds that every window of every horizon consists of."""
+    return gcd(*(gcd(size, slide) for size, slide, _ in horizons))
+
+
+def means_by_window_end(
+    ticks: DataFrame, horizons: Sequence[tuple[int, int, str]], delay: str, price_scale: int | None = None
+) -> DataFrame:
+    """symbol, window (only its end), average, aggregation_type on a stream, from one aggregation.
+
+    Sets the watermark, on the windows' ends: a tick counts in each of its windows that ends later
+    than the latest tick minus ``delay``, the latest tick being taken at the start of its slide.
+    """
+    check_horizons(horizons)
+    micros = F.unix_micros("ts")
+
+    def windows(size: int, slide: int, tag: str) -> Column:
+        step = slide * 1_000_000
+        numbers = F.sequence(F.floor((micros - size * 1_000_000) / F.lit(step)) + 1, F.floor(micros / F.lit(step)))
+        end = lambda n: F.timestamp_seconds(n * slide + size)
+        return F.transform(numbers, lambda n: F.struct(F.lit(tag).alias("aggregation_type"), end(n).alias("window_end")))
+
+    latest_end = max(size for size, _, _ in horizons)
+    each = ticks.select("symbol", "price", F.inline(F.concat(*(windows(*h) for h in horizons))))
+    sums = (
+        each.withWatermark("window_end", f"{latest_end} seconds {delay}")
+        .groupBy("aggregation_type", "symbol", "window_end")
+        .agg(F.sum(price_value(F.col("price"), price_scale)).alias(_SUM), F.count(F.lit(1)).alias(_COUNT))
+    )
+    return means_of_sums(sums, price_scale)
+
+
+def means_of_sums(sums: DataFrame, price_scale: int | None) -> DataFrame:
+    """symbol, window, average, aggregation_type from sums and counts per window end."""
+    return sums.select(
+        "symbol", F.struct(F.col("window_end").alias("end")).alias("window"), _average(price_scale).alias("average"), "aggregation_type"
+    )
+
+
 def windowed_means(
     ticks: DataFrame,
     horizons: Sequence[tuple[int, int, str]],
@@ -157,21 +209,14 @@ def windowed_means(
     exchange, reused). On a stream every horizon windows the ticks itself.
     ``published_after`` is for bounded input only: see ``pane_sums``.
     """
-    tags = [tag for _, _, tag in horizons]
-    if len(set(tags)) != len(tags) or len(set((s, h) for s, h, _ in horizons)) != len(horizons):
-        raise ValueError("horizons must have distinct tags and distinct windows")
-    for size, slide, _ in horizons:
-        check_window(size, slide)
+    check_horizons(horizons)
     if ticks.isStreaming:
         parts = [
             windowed_mean(ticks, size, slide, price_scale).withColumn("aggregation_type", F.lit(tag))
             for size, slide, tag in horizons
         ]
     else:
-        pane = 0
-        for size, slide, _ in horizons:
-            pane = gcd(pane, gcd(size, slide))
-        panes = pane_sums(ticks, pane, price_scale, published_after)
+        panes = pane_sums(ticks, common_pane(horizons), price_scale, published_after)
         parts = [
             windows_from_panes(panes, size, slide, price_scale).withColumn(
                 "aggregation_type", F.lit(tag)

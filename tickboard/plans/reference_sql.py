@@ -260,16 +260,38 @@ counted AS (
 SELECT symbol, price, {_end_text('end_us')} AS timestamp, '1' AS aggregation_type
 FROM ({_top_ticks('counted')})"""
 
-LATE_DROPPING_LEADERBOARD_1M = f"""
+
+def late_dropping_leaderboard_sql(horizons: list[tuple[int, int, str]]) -> str:
+    """The leaderboard of a stream with hourly batches, on which ticks miss the windows closed before."""
+    parts = " UNION ALL ".join(
+        f"""SELECT symbol, {_MEAN} AS average, end_us, '{tag}' AS aggregation_type
+    FROM ({_windows(size, slide, 'arrived')}) WHERE wm IS NULL OR end_us > wm
+    GROUP BY symbol, end_us"""
+        for size, slide, tag in horizons
+    )
+    return f"""
 WITH {_VALID_TICKS}, {_HOURLY_WATERMARKS},
-counted AS (
-    SELECT * FROM ({_windows(60, 10, 'arrived')}) WHERE wm IS NULL OR end_us > wm
-),
-means AS (
-    SELECT symbol, {_MEAN} AS average, end_us FROM counted GROUP BY symbol, end_us
-)
-SELECT symbol, average, {_end_text('end_us')} AS timestamp, '1' AS aggregation_type
+means AS ({parts})
+SELECT symbol, average, {_end_text('end_us')} AS timestamp, aggregation_type
 FROM (
-    SELECT *, row_number() OVER (PARTITION BY end_us ORDER BY average DESC, symbol ASC) AS rk
+    SELECT *, row_number() OVER (PARTITION BY aggregation_type, end_us ORDER BY average DESC, symbol ASC) AS rk
     FROM means
 ) WHERE rk <= 3"""
+
+
+LATE_DROPPING_LEADERBOARD_1M = late_dropping_leaderboard_sql([(60, 10, "1")])
+LATE_DROPPING_LEADERBOARD_ALL = late_dropping_leaderboard_sql(_HORIZONS)
+
+LATE_TICKS_BY_HOUR = f"""
+WITH {_VALID_TICKS}, {_HOURLY_WATERMARKS}
+SELECT make_timestamp(hour * 3600000000) AS received_hour, aggregation_type, count(*) AS ticks,
+       count(*) FILTER ((us // 10000000 + 1) * 10000000 <= wm) AS late_ticks,
+       count(*) FILTER (us // 10000000 * 10000000 + size * 1000000 <= wm) AS lost_ticks
+FROM arrived, (VALUES (60, '1'), (300, '5'), (900, '15')) AS h(size, aggregation_type)
+GROUP BY hour, aggregation_type"""
+
+OPEN_LEADERBOARD = f"""
+WITH {_VALID_TICKS}
+SELECT symbol, average, {_end_text('end_us')} AS timestamp, aggregation_type
+FROM ({_ranked(_HORIZONS, 3)})
+WHERE end_us > (SELECT max(us) FROM valid) - 10000000"""

@@ -18,9 +18,15 @@ from pyspark.sql.streaming import StreamingQuery
 from tickboard.operators import publish, quotes, responses
 from tickboard.operators.ranking import leaderboard_rows, stamp, top_price_rows, top_tick
 from tickboard.operators.ticks import keep_symbols, valid_ticks
-from tickboard.operators.windows import mean_by_symbol, windowed_mean, windowed_means
+from tickboard.operators.windows import (
+    mean_by_symbol,
+    means_by_window_end,
+    windowed_mean,
+    windowed_means,
+)
 from tickboard.plans import boards
 from tickboard.sources import sinks
+from tickboard.streaming.panes import means_from_closed_panes
 
 DEFAULT_DELAY = "10 seconds"
 
@@ -52,17 +58,27 @@ def start_leaderboard(
     available_now: bool = True,
     exact_lateness: bool = False,
     writer_for: Callable = sinks.batch_writer,
+    closed_panes: bool = False,
 ) -> StreamingQuery:
     """Append top-``n`` mean rows of every horizon to one table, each window once.
 
-    With ``exact_lateness`` a row is dropped when its window closed by the
-    watermark of the batch it arrives in; this works for one horizon on a stream
-    without other stateful operators. Otherwise Spark's aggregation judges
-    lateness by the previous batch's watermark.
+    Spark's aggregation judges lateness by the previous batch's watermark. Two other forms exist:
+
+    - With ``exact_lateness`` a tick counts in each of its windows that is still open by the
+      watermark of the batch it arrives in. The stream may have no other stateful operators.
+    - With ``closed_panes`` only short panes are kept in state, not a row per open window. A tick is
+      then late for all its windows as soon as its pane is closed.
     """
-    if exact_lateness and len(horizons) != 1:
-        raise ValueError("exact lateness works for one horizon at a time")
-    tagged = windowed_means(_watermarked_ticks(ticks, delay), horizons, price_scale)
+    if exact_lateness and (closed_panes or delay is None):
+        raise ValueError("exact lateness needs a delay and keeps every open window")
+    if closed_panes and price_scale is None:
+        raise ValueError("panes are summed up exactly: name a price scale")
+    if exact_lateness and len(horizons) > 1:
+        tagged = means_by_window_end(valid_ticks(ticks), horizons, delay, price_scale)
+    elif closed_panes:
+        tagged = means_from_closed_panes(_watermarked_ticks(ticks, delay), horizons, price_scale)
+    else:
+        tagged = windowed_means(_watermarked_ticks(ticks, delay), horizons, price_scale)
     return sinks.start_append(
         tagged,
         target,

@@ -17,6 +17,7 @@ from tickboard.session import run_dir
 from tickboard.sources import sinks
 from tickboard.sources.tables import read_stream, read_table
 from tickboard.streaming import jobs
+from tickboard.streaming.standings import open_leaderboard
 
 # Messages arrive up to a few hours late; copies must still meet their original.
 MESSAGE_DELAY = "1 day"
@@ -97,3 +98,11 @@ def stream_overall_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     ticks = quotes.parse_quotes(lines, keep=("source_file", "line_no"))
     wait(jobs.start_running_mean(ticks, f"{out}/top", f"{out}/chk", n=3))
     return sinks.read_latest(spark, f"{out}/top")
+
+
+def open_leaderboard_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Standings in the windows still open after a leaderboard stream has read all ticks and stopped."""
+    out = run_dir(spark, "open-leaderboard")
+    ticks = read_stream(spark, folder, "quote_ticks")
+    wait(jobs.start_leaderboard(ticks, f"{out}/leaderboard", f"{out}/chk", exact_lateness=True))
+    return open_leaderboard(spark, f"{out}/chk")
