@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -43,13 +43,20 @@ def late_counts_writer(path: str, horizons: Sequence[tuple[int, int, str]], dela
     The folder before tells how far event time had come, so a repeated batch writes the same again.
     """
 
+    reached: dict[int, int | None] = {}
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        known = None
-        if batch_id > 0:
-            known = batch.sparkSession.read.parquet(f"{path}/batch={batch_id - 1}").select(F.unix_micros(F.max("latest"))).first()[0]
+        known = reached.get(batch_id - 1)
+        if batch_id > 0 and known is None:
+            before = batch.sparkSession.read.parquet(f"{path}/batch={batch_id - 1}")
+            known = before.select(F.unix_micros(F.max("latest"))).first()[0]
         counts = late_counts(batch, horizons, None if known is None else known - delay * 1_000_000)
         latest = F.greatest("latest", F.timestamp_micros(F.lit(known).cast("long")))
-        counts.withColumn("latest", latest).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        seen = Observation()
+        counts = counts.withColumn("latest", latest).observe(seen, F.max(F.unix_micros("latest")).alias("latest"))
+        counts.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        reached.clear()
+        reached[batch_id] = seen.get["latest"]
 
     return write
 
