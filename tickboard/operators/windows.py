@@ -84,14 +84,20 @@ def _window(number: Column, size: int, slide: int) -> Column:
     return F.struct(F.timestamp_seconds(start).alias("start"), F.timestamp_seconds(start + size).alias("end"))
 
 
-def windows_from_panes(panes: DataFrame, size: int, slide: int, price_scale: int | None) -> DataFrame:
+def windows_from_panes(
+    panes: DataFrame, size: int, slide: int, price_scale: int | None, exact_parts: bool = False
+) -> DataFrame:
     """symbol, window, average from pane sums; size and slide must be pane multiples.
 
+    With ``exact_parts`` the mean comes in two columns instead, units and ticks.
+
     Windows are numbered by start and cut into blocks, so that one task holds a symbol's sums of
     one block only. Sums of doubles would drift when panes leave them, so without a
     ``price_scale`` every pane is added to each of its windows instead.
     """
     check_window(size, slide)
+    mean = [F.col(_SUM).alias("units"), F.col(_COUNT).alias("ticks")] if exact_parts else [_average(price_scale).alias("average")]
+    names = ["units", "ticks"] if exact_parts else ["average"]
     first = F.greatest(
         F.floor((F.col("pane_start") - size) / F.lit(slide)) + 1,
         F.ceil((F.col("first_end") - size) / F.lit(slide)),
@@ -102,7 +108,7 @@ def windows_from_panes(panes: DataFrame, size: int, slide: int, price_scale: int
     if price_scale is None:
         each = spans.select("symbol", F.explode(F.sequence("first", "last")).alias("number"), _SUM, _COUNT)
         sums = each.groupBy("symbol", "number").agg(F.sum(_SUM).alias(_SUM), F.sum(_COUNT).alias(_COUNT))
-        return sums.select("symbol", _window(F.col("number"), size, slide).alias("window"), _average(None).alias("average"))
+        return sums.select("symbol", _window(F.col("number"), size, slide).alias("window"), *mean)
 
     block_windows = max(BLOCK_WINDOWS, -(-size // slide))
     block = lambda number: F.floor(number / F.lit(block_windows))
@@ -126,8 +132,8 @@ def windows_from_panes(panes: DataFrame, size: int, slide: int, price_scale: int
         F.sum(_COUNT).over(so_far).alias(_COUNT),
     ).where((F.col("next") > F.col("number")) & (F.col(_COUNT) > 0))
     return steady.select(
-        "symbol", _average(price_scale).alias("average"), F.explode(F.sequence("number", F.col("next") - 1)).alias("number")
-    ).select("symbol", _window(F.col("number"), size, slide).alias("window"), "average")
+        "symbol", *mean, F.explode(F.sequence("number", F.col("next") - 1)).alias("number")
+    ).select("symbol", _window(F.col("number"), size, slide).alias("window"), *names)
 
 
 def windowed_mean(

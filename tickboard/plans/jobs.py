@@ -6,7 +6,12 @@ into a fresh folder under the session's working folder, and return the main
 output read back from the table it wrote.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Collection
+from datetime import date
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickboard import schemas
@@ -15,6 +20,7 @@ from tickboard.operators import feed, quotes, responses
 from tickboard.operators.bars import daily_movers
 from tickboard.operators.listing import with_instrument
 from tickboard.operators.publish import encode_quotes
+from tickboard.operators.signals import leaderboard_stays, mean_crossovers, with_usual_price
 from tickboard.operators.ticks import keep_symbols, valid_ticks, watched_symbols
 from tickboard.plans import boards
 from tickboard.session import run_dir
@@ -79,6 +85,40 @@ def overall_leaderboard_job(lines: DataFrame, result: str, rejects: str) -> None
     sinks.replace(boards.overall_leaderboard(ticks), result)
 
 
+def text_import_job(lines: DataFrame, quote_table: str, rejects: str) -> None:
+    """Envelope text lines → quotes with file and line number, and every faulty line with a reason.
+
+    ``lines`` has source_file, line_no and value. Blank lines hold nothing and are not faulty. Valid
+    quotes of partly faulty lines are imported too.
+    """
+    keep = ("source_file", "line_no")
+    written = lines.where(F.col("value").rlike(r"\S"))
+    sinks.append(quotes.parse_quotes(written, keep=keep), quote_table)
+    sinks.append(quotes.invalid_messages(written, keep=keep), rejects)
+
+
+def leaderboard_backfill_job(ticks: DataFrame, table: str, days: Collection[date]) -> None:
+    """The leaderboard rows of all windows that end on the given UTC days, replacing those in ``table``.
+
+    A window may reach back into the day before; an end at midnight belongs to the new day.
+    """
+    longest = max(size for size, _, _ in boards.HORIZONS)
+    seconds = F.unix_seconds("ts")
+    first = lambda day: (day - date(1970, 1, 1)).days * 86_400
+    near = reduce(Column.__or__, [seconds.between(first(day) - longest, first(day) + 86_400) for day in days])
+    rows = boards.leaderboard(ticks.where(near)).withColumn("day", F.to_date(F.left("timestamp", F.lit(10))))
+    settled = _report(rows.where(F.col("day").isin(*days)), "leaderboard-days")
+    sinks.replace_days(settled, table, days)
+
+
+def window_days(ticks: DataFrame) -> list[date]:
+    """All UTC days on which a leaderboard window ends, in order."""
+    slide = F.floor(F.unix_seconds("ts") / F.lit(10)) * 10
+    ends = F.explode(F.array(*(slide + s for s in (10, max(size for size, _, _ in boards.HORIZONS)))))
+    days = valid_ticks(ticks).select(ends.alias("end")).select(utc_day(F.timestamp_seconds("end")).alias("day"))
+    return sorted(row[0] for row in days.distinct().collect())
+
+
 def feed_landing_job(polls: DataFrame, messages: str, errors: str) -> None:
     """Poll responses → topic messages (status 200 with a JSON-object body) and failed polls."""
     sinks.append(responses.landed_messages(polls), messages)
@@ -124,6 +164,38 @@ def _report(df: DataFrame, name: str) -> DataFrame:
     return sinks.read_result(df.sparkSession, path, df.schema)
 
 
+def leaderboard_backfill_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Every day's leaderboard from the ticks received by its end, then all days again with the late ones."""
+    ticks = read_table(spark, folder, "quote_ticks")
+    table = f"leaderboard_days_{uuid.uuid4().hex[:12]}"
+    days = window_days(ticks)
+    for day in days:
+        midnight = ((day - date(1970, 1, 1)).days + 1) * 86_400
+        leaderboard_backfill_job(ticks.where(F.unix_seconds("received_ts") < midnight), table, [day])
+    if days:
+        leaderboard_backfill_job(ticks, table, days)
+        return spark.table(table).select("day", "symbol", "average", "timestamp", "aggregation_type")
+    return boards.leaderboard(ticks).select(F.lit(None).cast("date").alias("day"), "*")
+
+
+def bad_ticks_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticks far off their symbol's usual price that day; all other valid ones go to a clean tick table."""
+    out = run_dir(spark, "bad-ticks")
+    ticks = valid_ticks(read_table(spark, folder, "quote_ticks"))
+    sinks.append(with_usual_price(ticks), f"{out}/ticks", ["far_off"])
+    return spark.read.parquet(f"{out}/ticks").where(F.col("far_off").cast("boolean")).select("tick_id", "ts", "symbol", "price", "median_price")
+
+
+def leaderboard_stays_run(spark: SparkSession, folder: str) -> DataFrame:
+    ranked = boards.rank_means(boards.tagged_means(read_table(spark, folder, "quote_ticks")))
+    return _report(leaderboard_stays(ranked, {tag: slide for _, slide, tag in boards.HORIZONS}), "leaderboard-stays")
+
+
+def mean_crossovers_run(spark: SparkSession, folder: str) -> DataFrame:
+    found = mean_crossovers(valid_ticks(read_table(spark, folder, "quote_ticks")))
+    return _report(found.withColumnsRenamed({"short_mean": "mean_1m", "long_mean": "mean_15m"}), "mean-crossovers")
+
+
 def leaderboard_correction_run(spark: SparkSession, folder: str) -> DataFrame:
     return _report(boards.leaderboard_corrections(read_table(spark, folder, "quote_ticks")), "corrections")
 

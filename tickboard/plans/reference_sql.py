@@ -295,3 +295,48 @@ WITH {_VALID_TICKS}
 SELECT symbol, average, {_end_text('end_us')} AS timestamp, aggregation_type
 FROM ({_ranked(_HORIZONS, 3)})
 WHERE end_us > (SELECT max(us) FROM valid) - 10000000"""
+
+LEADERBOARD_BY_DAY = f"""
+SELECT CAST(left(timestamp, 10) AS DATE) AS day, symbol, average, timestamp, aggregation_type
+FROM ({LEADERBOARD_ALL_HORIZONS})"""
+
+TICKS_FAR_OFF_THE_MEDIAN = """
+WITH valid AS (
+    SELECT *, CAST(ts AS DATE) AS day, CAST(round(price * 10000) AS BIGINT) AS units
+    FROM quote_ticks WHERE symbol IS NOT NULL AND price IS NOT NULL AND isfinite(price)
+),
+medians AS (
+    SELECT symbol, day, median(price) AS median_price, median(units) AS median_units FROM valid GROUP BY ALL
+)
+SELECT tick_id, ts, symbol, price, median_price FROM valid JOIN medians USING (symbol, day)
+WHERE abs(units - median_units) * 5 > abs(median_units)"""
+
+LEADERBOARD_STAYS = f"""
+WITH {_VALID_TICKS},
+board AS ({_ranked(_HORIZONS, 3)}),
+numbered AS (
+    SELECT *, end_us - 10000000 * row_number() OVER (PARTITION BY aggregation_type, symbol ORDER BY end_us) AS stay
+    FROM board
+)
+SELECT aggregation_type, symbol, make_timestamp(min(end_us)) AS entered_at, make_timestamp(max(end_us)) AS last_at,
+       count(*) AS windows, count(*) FILTER (rk = 1) AS led
+FROM numbered GROUP BY aggregation_type, symbol, stay"""
+
+
+def _window_sums(size: int) -> str:
+    return f"SELECT symbol, end_us, sum(units) AS units, count(*) AS n FROM ({_windows(size, 10)}) GROUP BY symbol, end_us"
+
+
+MEAN_CROSSOVERS = f"""
+WITH {_VALID_TICKS},
+sides AS (
+    SELECT symbol, end_us, sign(a.units * b.n - b.units * a.n) AS side,
+           CAST(a.units AS DOUBLE) / (a.n * 10000) AS mean_1m, CAST(b.units AS DOUBLE) / (b.n * 10000) AS mean_15m
+    FROM ({_window_sums(60)}) a JOIN ({_window_sums(900)}) b USING (symbol, end_us)
+),
+steps AS (
+    SELECT *, lag(side) OVER (PARTITION BY symbol ORDER BY end_us) AS before FROM sides WHERE side <> 0
+)
+SELECT symbol, {_end_text('end_us')} AS timestamp, CASE WHEN side > 0 THEN 'up' ELSE 'down' END AS direction,
+       mean_1m, mean_15m
+FROM steps WHERE before <> side"""

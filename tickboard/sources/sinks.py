@@ -5,7 +5,8 @@ sub-folder per micro-batch id, replaced whole on a replay, so a restart after
 a failure repeats and loses no row; the checkpoint records which batches ran.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,6 +106,24 @@ def table_writer(
     return write
 
 
+def replace_days(df: DataFrame, table: str, days: Collection[date]) -> None:
+    """Replace the rows of a named table on some days with those of ``df``, whose ``day`` is one of them.
+
+    The table is partitioned by ``day`` and made if need be. Other days stay as they are, so a run can
+    be repeated. A given day without rows is left empty.
+    """
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(table):
+        df.limit(0).write.partitionBy("day").format("parquet").saveAsTable(table)
+    columns = spark.table(table).columns
+    df.select(*columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table)
+    filled = {row[0] for row in spark.table(table).where(F.col("day").isin(*days)).select("day").distinct().collect()}
+    written = {row[0] for row in df.select("day").distinct().collect()} if filled else set()
+    for day in filled - written:
+        others = ", ".join(c for c in columns if c != "day")
+        spark.sql(f"INSERT OVERWRITE {table} PARTITION (day = DATE'{day}') SELECT {others} FROM {table} WHERE false")
+
+
 def start_append(
     df: DataFrame,
     path: str,

@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 def read_text_lines(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
     """source_file, line_no (from 1), value for every line of the text files at ``path``.
 
+    Lines end at a line feed.
+
     A stream gives source_file and value only: a line's number depends on
     lines of its file that may arrive in other micro-batches.
     """
     if stream:
-        return spark.readStream.text(path).select(
+        return spark.readStream.text(path, lineSep="\n").select(
             F.col("_metadata.file_path").alias("source_file"), "value"
         )
-    lines = spark.read.text(path).select(
+    lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"),

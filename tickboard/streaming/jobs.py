@@ -166,6 +166,20 @@ def start_quotes(
     return sinks.start_append(parsed, target, checkpoint, available_now=available_now)
 
 
+def start_latest_quotes(
+    messages: DataFrame, target: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Keep a complete table of every symbol's newest quote: symbol, ts, price, company_name.
+
+    Equal times go to the greatest message_id, then to the highest price and the greatest company
+    name. Copies and late messages change nothing, so the stream needs no watermark.
+    """
+    newest = F.max(F.struct(F.col("publish_ts").alias("ts"), "message_id", "price", "company_name"))
+    found = quotes.parse_quotes(messages).groupBy("symbol").agg(newest.alias("newest"))
+    latest = found.select("symbol", "newest.ts", "newest.price", "newest.company_name")
+    return sinks.start_complete(latest, target, checkpoint, available_now=available_now)
+
+
 def start_landing(
     messages: DataFrame, ticks: str, quarantine: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:

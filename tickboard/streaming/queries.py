@@ -106,3 +106,14 @@ def open_leaderboard_run(spark: SparkSession, folder: str) -> DataFrame:
     ticks = read_stream(spark, folder, "quote_ticks")
     wait(jobs.start_leaderboard(ticks, f"{out}/leaderboard", f"{out}/chk", exact_lateness=True))
     return open_leaderboard(spark, f"{out}/chk")
+
+
+def latest_quotes_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest quote of every symbol in the message stream; invalid messages go to a quarantine sink."""
+    out = run_dir(spark, "latest-quotes")
+    messages = read_stream(spark, folder, "quote_messages")
+    wait(
+        jobs.start_latest_quotes(messages, f"{out}/latest", f"{out}/chk/latest"),
+        jobs.start_quarantine(messages, f"{out}/quarantine", f"{out}/chk/quarantine", MESSAGE_DELAY),
+    )
+    return sinks.read_latest(spark, f"{out}/latest")
