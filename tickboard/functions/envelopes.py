@@ -24,6 +24,8 @@ JSON_OPTIONS = {
 }
 
 ENTRY = T.StructType([T.StructField("quote", QUOTE)])
+# A well-formed envelope and a mark behind it, read in one go.
+MARKED = T.ArrayType(T.MapType(T.StringType(), ENTRY))
 OBJECTS = T.MapType(T.StringType(), T.MapType(T.StringType(), T.StringType()))
 
 # Fault texts, in the order they are checked.
@@ -53,6 +55,21 @@ def raw_envelope(value: Column) -> Column:
     return F.when(_is_whole(value), F.from_json(value, RAW_ENVELOPE, JSON_OPTIONS))
 
 
+def _sound_entries(df: DataFrame, value: str, out: str) -> DataFrame:
+    """Adds column ``out``: the envelope's entries with their quotes, or null unless every quote has symbol and price.
+
+    The text is put into an array, before an object that names a hash of it. Only if the text is one
+    whole JSON value is that object the second of two.
+    """
+    mark = F.xxhash64(value).cast("string")
+    text = F.concat(F.lit("["), F.col(value), F.lit(',{"end":{"quote":{"symbol":"'), mark, F.lit('"}}}]'))
+    df = df.withColumn(out, F.from_json(text, MARKED, JSON_OPTIONS))
+    whole = (F.size(out) == 2) & (F.get(out, F.lit(1))["end"]["quote"]["symbol"] == mark)
+    df = df.withColumn(out, F.when(whole, F.map_entries(F.get(out, F.lit(0)))))
+    complete = lambda e: e["value"]["quote"]["symbol"].isNotNull() & e["value"]["quote"]["latestPrice"].isNotNull()
+    return df.withColumn(out, F.when(F.forall(out, complete), F.col(out)))
+
+
 def last_entries(entries: Column) -> Column:
     """Raw entries (array of key, value) with each repeated key reduced to its last entry.
 
@@ -73,21 +90,24 @@ def decode_envelopes(df: DataFrame, value: str, out: str) -> DataFrame:
     ``out`` is array<struct<key, symbol, company_name, price, fault>>, one element
     per surviving entry, or null when the value is null or not a strict JSON
     object. ``fault`` names why an entry is dropped, or is null. Each step is
-    its own projection so every JSON document and price text is parsed once.
+    its own projection, so a well-formed envelope is parsed once; only the
+    others are parsed again, entry by entry, to name their faults.
     """
-    tmp = f"{out}_raw"
-    text = f"{out}_text"
-    df = df.withColumn(tmp, F.map_entries(raw_envelope(F.col(value))))
+    tmp, text, sound, rest = (f"{out}_{part}" for part in ("raw", "text", "sound", "rest"))
+    df = _sound_entries(df, value, sound)
+    df = df.withColumn(rest, F.when(F.col(sound).isNull(), F.col(value)))
+    df = df.withColumn(tmp, F.map_entries(raw_envelope(F.col(rest))))
     # An entry that is a text may hold an object's text; read as objects, such an envelope is void.
     # Where a key repeats, an earlier entry could be the text, so the last one is taken as it is.
     df = df.withColumn(
         text,
-        F.from_json(value, OBJECTS, JSON_OPTIONS).isNull()
+        F.from_json(rest, OBJECTS, JSON_OPTIONS).isNull()
         & (F.size(F.array_distinct(F.transform(tmp, lambda e: e["key"]))) == F.size(tmp)),
     )
+    found = F.transform(last_entries(F.col(sound)), lambda e: F.struct(e["key"].alias("key"), e["value"].alias("entry")))
     df = df.withColumn(
         tmp,
-        F.transform(
+        F.when(F.col(sound).isNotNull(), found).otherwise(F.transform(
             last_entries(F.col(tmp)),
             lambda e: F.struct(
                 e["key"].alias("key"),
@@ -95,7 +115,7 @@ def decode_envelopes(df: DataFrame, value: str, out: str) -> DataFrame:
                     ~F.col(text) & F.ltrim(e["value"]).startswith("{"), F.from_json(e["value"], ENTRY, JSON_OPTIONS)
                 ).alias("entry"),
             ),
-        ),
+        )),
     )
     df = df.withColumn(
         tmp,
@@ -138,7 +158,7 @@ def decode_envelopes(df: DataFrame, value: str, out: str) -> DataFrame:
             ),
         ),
     )
-    return df.drop(tmp, text)
+    return df.drop(tmp, text, sound, rest)
 
 
 def message_fault(value: Column, entries: Column) -> Column:
