@@ -11,7 +11,7 @@ from tickboard import schemas
 from tickboard.functions.envelopes import raw_envelope
 from tickboard.operators import feed, quotes
 from tickboard.plans import boards, jobs
-from tickboard.sources.sinks import read_result
+from tickboard.sources.sinks import read_result, table_writer
 from tickboard.sources.tables import read_stream, read_table, read_topic
 from tickboard.streaming import jobs as stream_jobs
 from tickboard.streaming.queries import wait
@@ -135,6 +135,16 @@ def test_topic_feeds_named_tables(spark, source_format, payload):
     assert [r.message_id for r in spark.read.parquet(f"{out}/bad").collect()] == [90]
 
 
+def test_batches_without_rows_leave_a_named_table_as_it_is(spark):
+    write = table_writer("board_of_batches")
+    rows = spark.createDataFrame([("A", 1.0), ("B", 2.0)], "symbol string, average double")
+    for batch_id, batch in enumerate([rows, rows.limit(0), rows.where("symbol = 'B'")]):
+        for _ in range(2):
+            write(batch, batch_id)
+    held = spark.table("board_of_batches").select("batch", "symbol").collect()
+    assert sorted(map(tuple, held)) == [(0, "A"), (0, "B"), (2, "B")]
+
+
 def test_landing_stream_keeps_late_copies_out(spark):
     """A copy that comes days later, after a restart, changes neither table."""
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")

@@ -98,10 +98,10 @@ def table_writer(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform is not None else batch
-        out = out.withColumn("batch", F.lit(batch_id).cast("long"))
         if not out.sparkSession.catalog.tableExists(table):
-            out.limit(0).write.partitionBy("batch").format("parquet").saveAsTable(table)
-        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table)
+            empty = out.limit(0).withColumn("batch", F.lit(batch_id).cast("long"))
+            empty.write.partitionBy("batch").format("parquet").saveAsTable(table)
+        _replace_partition(out, table, "batch", str(batch_id))
 
     return write
 
@@ -115,13 +115,20 @@ def replace_days(df: DataFrame, table: str, days: Collection[date]) -> None:
     spark = df.sparkSession
     if not spark.catalog.tableExists(table):
         df.limit(0).write.partitionBy("day").format("parquet").saveAsTable(table)
-    columns = spark.table(table).columns
-    df.select(*columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table)
-    filled = {row[0] for row in spark.table(table).where(F.col("day").isin(*days)).select("day").distinct().collect()}
-    written = {row[0] for row in df.select("day").distinct().collect()} if filled else set()
-    for day in filled - written:
-        others = ", ".join(c for c in columns if c != "day")
-        spark.sql(f"INSERT OVERWRITE {table} PARTITION (day = DATE'{day}') SELECT {others} FROM {table} WHERE false")
+    held = {row[0] for row in spark.table(table).where(F.col("day").isin(*days)).select("day").distinct().collect()}
+    found = {row[0] for row in df.select("day").distinct().collect()}
+    # An empty result would clear the whole table here.
+    if found:
+        columns = spark.table(table).columns
+        df.select(*columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table)
+    for day in held - found:
+        _replace_partition(df.limit(0), table, "day", f"DATE'{day}'")
+
+
+def _replace_partition(df: DataFrame, table: str, column: str, value: str) -> None:
+    """Write ``df`` as one partition of a named table, also when it is empty."""
+    rest = ", ".join(f"`{c}`" for c in df.sparkSession.table(table).columns if c != column)
+    df.sparkSession.sql(f"INSERT OVERWRITE {table} PARTITION ({column} = {value}) SELECT {rest} FROM {{rows}}", rows=df)
 
 
 def start_append(
