@@ -11,7 +11,8 @@ from tickboard import schemas
 from tickboard.functions.envelopes import raw_envelope
 from tickboard.operators import feed, quotes
 from tickboard.plans import boards, jobs
-from tickboard.sources.sinks import read_result, table_writer
+from tickboard.sources.compaction import compact, current_version, files_by_day
+from tickboard.sources.sinks import _held, read_result, table_writer
 from tickboard.sources.tables import read_stream, read_table, read_topic
 from tickboard.streaming import jobs as stream_jobs
 from tickboard.streaming.queries import wait
@@ -159,3 +160,40 @@ def test_landing_stream_keeps_late_copies_out(spark):
         wait(stream_jobs.start_landing(stream, f"{out}/ticks", f"{out}/bad", f"{out}/chk"))
     assert sorted(r.message_id for r in spark.read.parquet(f"{out}/ticks").collect()) == [1, 3]
     assert sorted(r.message_id for r in spark.read.parquet(f"{out}/bad").collect()) == [2, 4]
+
+
+def test_landing_looks_up_only_the_days_of_its_input(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    old = messages(spark, [(1, 0, envelope("AAA", 1)), (2, 90_000, envelope("BBB", 2))])
+    jobs.tick_landing_job(old, f"{out}/ticks", f"{out}/bad")
+    later = messages(spark, [(2, 90_000, envelope("BBB", 2)), (3, 90_001, "no json")])
+    days = quotes.publish_days(later)
+    held = _held(spark.read.parquet(f"{out}/ticks"), f"{out}/ticks", days)
+    assert [r.message_id for r in held.collect()] == [2]
+    plan = held._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [(" in plan and "PushedFilters: []" in plan
+
+
+def test_compaction_keeps_every_row_and_the_stream_goes_on(spark):
+    """One file per day of results; a stopped run and an unfinished batch change nothing."""
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = [(i, 3600 * i, envelope("SYM%d" % (i % 3), i % 7)) for i in range(40)] + [(99, 10**7, envelope("END", 0))]
+    table, checkpoint, day = f"{out}/board", f"{out}/chk", F.to_date(F.left("timestamp", F.lit(10)))
+    read = lambda: read_result(spark, current_version(spark, table), schemas.LEADERBOARD_ROW)
+    merge = lambda: compact(spark, table, checkpoint, schemas.LEADERBOARD_ROW, day)
+    assert merge() == f"{table}/version=0"
+    for part in (rows[:20], rows[20:30], rows[30:]):
+        messages(spark, part).write.mode("append").parquet(f"{out}/quote_messages.parquet")
+        ticks = stream_jobs.message_ticks(read_stream(spark, out, "quote_messages"), "10 seconds")
+        wait(stream_jobs.start_leaderboard(ticks, current_version(spark, table), checkpoint, delay=None))
+        before = sorted(map(tuple, read().collect()))
+        # A run that stopped halfway leaves a folder without a mark.
+        os.makedirs(f"{table}/version={len(os.listdir(table))}/batch=0")
+        new = merge()
+        assert new == current_version(spark, table) and sorted(map(tuple, read().collect())) == before
+        assert {r.files for r in files_by_day(read(), day).collect()} == {1}
+    want = boards.leaderboard(quotes.quotes_to_ticks(quotes.parse_quotes(messages(spark, rows[:-1])), "publish_ts"))
+    assert before == sorted(map(tuple, want.collect()))
+    read().limit(1).write.parquet(f"{new}/batch=999")
+    with pytest.raises(ValueError, match="not finished"):
+        merge()

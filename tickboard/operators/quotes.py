@@ -1,11 +1,13 @@
 """Flattening quote envelopes into quotes, and setting invalid messages aside."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickboard.functions.envelopes import decode_envelopes, first_fault, message_fault
+from tickboard.functions.timefmt import utc_day
 
 _ENTRIES = "_entries"
 
@@ -23,6 +25,11 @@ def distinct_messages(
     return messages.dropDuplicates([key])
 
 
+def publish_days(messages: DataFrame) -> list[date | None]:
+    """The UTC days on which the messages were published."""
+    return [row[0] for row in messages.select(utc_day(F.col("publish_ts"))).distinct().collect()]
+
+
 def _with_entries(messages: DataFrame, value: str) -> DataFrame:
     return decode_envelopes(messages, value, _ENTRIES)
 

@@ -59,13 +59,16 @@ def tick_landing_job(messages: DataFrame, ticks: str, quarantine: str) -> None:
 
     Only messages that the tables do not hold yet are added, so later inputs may
     repeat old messages, and a rerun, also after a stop, leaves every row once.
+    Copies share their publish time, so only the days of the input are looked up.
     """
     distinct = quotes.distinct_messages(messages)
+    days = quotes.publish_days(messages)
     found = quotes.parse_quotes(distinct).select(
         "message_id", F.col("publish_ts").alias("ts"), "symbol", "price"
     )
-    sinks.append_new(found.withColumn("day", utc_day(F.col("ts"))), ticks, "message_id", ["day"])
-    sinks.append_new(quotes.invalid_messages(distinct), quarantine, "message_id")
+    sinks.append_new(found.withColumn("day", utc_day(F.col("ts"))), ticks, "message_id", days)
+    bad = quotes.invalid_messages(distinct).withColumn("day", utc_day(F.col("publish_ts")))
+    sinks.append_new(bad, quarantine, "message_id", days)
 
 
 def quote_quarantine_job(messages: DataFrame, ticks: str, quarantine: str) -> None:

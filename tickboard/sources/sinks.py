@@ -25,16 +25,21 @@ def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> N
     writer.parquet(path)
 
 
-def append_new(df: DataFrame, path: str, key: str, partition_by: list[str] | None = None) -> None:
-    """Append the rows whose ``key`` the table at ``path`` does not hold yet.
+def _held(df: DataFrame, path: str, days: Collection[date | None]) -> DataFrame:
+    """What the table at ``path``, partitioned by ``day``, holds of some days; other days are not read."""
+    known = df.sparkSession.read.schema(df.schema).parquet(path)
+    return known.where(F.col("day").isin(*[d for d in days if d is not None]) | F.col("day").isNull())
 
-    All rows of a key belong to one run, so a repeated run, or one after a stop, adds nothing twice.
+
+def append_new(df: DataFrame, path: str, key: str, days: Collection[date | None]) -> None:
+    """Append the rows whose ``key`` the table at ``path``, partitioned by ``day``, does not hold yet.
+
+    All rows of a key have one day, which is in ``days``, and belong to one run. So a repeated run,
+    or one after a stop, adds nothing twice, and only those days are read.
     """
-    spark = df.sparkSession
-    if exists(spark, path):
-        known = spark.read.parquet(path).select(key).distinct()
-        df = df.join(known, key, "left_anti").select(*df.columns)
-    append(df, path, partition_by)
+    if exists(df.sparkSession, path):
+        df = df.join(_held(df, path, days).select(key).distinct(), key, "left_anti").select(*df.columns)
+    append(df, path, ["day"])
 
 
 def replace(df: DataFrame, path: str) -> None:
@@ -72,19 +77,17 @@ def batch_writer(
     return write
 
 
-def new_rows_writer(path: str, key: str) -> Callable[[DataFrame, int], None]:
-    """As ``batch_writer``, without rows whose ``key`` an earlier batch wrote.
+def write_new_rows(batch: DataFrame, batch_id: int, path: str, key: str, days: Collection[date | None]) -> None:
+    """Write a micro-batch to ``path/batch=<id>``, by ``day``, without keys that earlier batches wrote.
 
-    Copies are found however late they come, since the table itself tells what it holds.
+    Copies are found however late they come, since the table itself tells what it holds. As all rows
+    of a key have one day, only the ``days`` of the batch are read.
     """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > 0 and exists(batch.sparkSession, path):
-            known = batch.sparkSession.read.parquet(path).where(F.col("batch") < batch_id)
-            batch = batch.join(known.select(key).distinct(), key, "left_anti").select(*batch.columns)
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-
-    return write
+    if batch_id > 0 and exists(batch.sparkSession, path):
+        with_id = batch.withColumn("batch", F.lit(batch_id).cast("long"))
+        known = _held(with_id, path, days).where(F.col("batch") < batch_id)
+        batch = batch.join(known.select(key).distinct(), key, "left_anti").select(*batch.columns)
+    batch.write.mode("overwrite").partitionBy("day").parquet(f"{path}/batch={batch_id}")
 
 
 def table_writer(

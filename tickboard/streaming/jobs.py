@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickboard.functions.timefmt import utc_day
 from tickboard.operators import publish, quotes, responses
 from tickboard.operators.ranking import leaderboard_rows, stamp, top_price_rows, top_tick
 from tickboard.operators.ticks import keep_symbols, valid_ticks
@@ -185,15 +186,17 @@ def start_landing(
 ) -> StreamingQuery:
     """Land a message stream: bad messages to ``quarantine`` and valid quotes to ``ticks``.
 
-    Each message id lands once, however much later its copies arrive.
+    Each message id lands once, however much later its copies arrive. Copies share their publish
+    time, so each micro-batch looks up only the days that it holds.
     """
-    land_ticks = sinks.new_rows_writer(ticks, "message_id")
-    land_bad = sinks.new_rows_writer(quarantine, "message_id")
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        distinct = quotes.distinct_messages(batch)
-        land_ticks(quotes.parse_quotes(distinct).withColumnRenamed("publish_ts", "ts"), batch_id)
-        land_bad(quotes.invalid_messages(distinct), batch_id)
+        days = quotes.publish_days(batch)
+        distinct = quotes.distinct_messages(batch).withColumn("day", utc_day(F.col("publish_ts")))
+        keep = ("message_id", "publish_ts", "day")
+        found = quotes.parse_quotes(distinct, keep).withColumnRenamed("publish_ts", "ts")
+        sinks.write_new_rows(found, batch_id, ticks, "message_id", days)
+        sinks.write_new_rows(quotes.invalid_messages(distinct, keep), batch_id, quarantine, "message_id", days)
 
     return sinks.start_batches(messages, land, checkpoint, available_now)
 
