@@ -2,14 +2,19 @@
 
 Patterns find credentials of known form. The random field tags every word as outside, at the
 beginning of or inside a secret, from its shape, the words around it and the rest of its text. It
-learns from what the patterns find in a bounded sample, and adds secrets they do not know.
+learns from what the patterns find in a bounded sample of documents, and from made-up secrets of
+other forms that it plants there. So it adds secrets that the patterns do not know.
 """
 
 from __future__ import annotations
 
+import random
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +30,17 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _NAMES = ("passw", "secret", "token", "api")
 
-#: Documents that the random field learns from at most, and words in each learned stretch.
-SAMPLE, STRETCH = 5000, 24
+#: Documents that the random field learns from at most, words in each learned stretch, and secrets
+#: of one document that it learns from.
+SAMPLE, STRETCH, EXAMPLES = 2500, 24, 20
+FEATURES = 18
+#: What stands before a planted secret; short ones always have a name.
+_LEADS = ["pwd: ", "login ", "bearer ", "auth ", "credentials: ", "key ", "", "", "", ""]
+_LOWER, _CAPITALS, _DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+#: The characters of planted secrets.
+_ALPHABETS = [_LOWER + _CAPITALS + _DIGITS, _LOWER + _DIGITS, _CAPITALS + _DIGITS, "ABCDEF" + _DIGITS, _LOWER + _CAPITALS + _DIGITS + "+-_"]
+#: Text that is no secret but may look like one: addresses, paths and long numbers.
+_HARMLESS = [re.compile(p) for p in ("@", "/", "[0-9]{8}")]
 OUTSIDE, BEGIN, INSIDE = range(3)
 #: Features of the words from two before to one after count for a word.
 AROUND = (-2, -1, 0, 1)
@@ -44,6 +58,7 @@ _UPPER = _mask(bytes(range(0x41, 0x5B)))
 _LETTER = _UPPER + _mask(bytes(range(0x61, 0x7B)))
 _HEXES = _mask(b"0123456789abcdef")
 _SETS, _QUOTE = _mask(b"=:"), _mask(b"\"'")
+_AT, _SLASH = _mask(b"@"), _mask(b"/\\")
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
@@ -62,7 +77,7 @@ def _features(texts: Texts, words: Words) -> np.ndarray:
     """Per word: shape, a hash class of the word itself, and how its whole text looks."""
     n = len(words.starts)
     if not n:
-        return np.zeros((0, 16), dtype=np.float32)
+        return np.zeros((0, FEATURES), dtype=np.float32)
 
     def count(table: np.ndarray) -> np.ndarray:
         sums = np.append(np.float64(0), np.cumsum(table[texts.data], dtype=np.float64))
@@ -94,6 +109,8 @@ def _features(texts: Texts, words: Words) -> np.ndarray:
         letters == size,
         np.isin(words.hashes, _NAME_HASHES),
         of_text[text] > 1,
+        count(_AT) > 0,
+        count(_SLASH) > 1,
     ]
     return np.stack(columns, axis=1).astype(np.float32)
 
@@ -108,7 +125,7 @@ _NAME_HASHES = _hashes("password passwd pwd secret token key apikey api_key cred
 
 
 #: Weights that tag every word as outside.
-_OUTSIDE_ONLY = np.zeros((len(AROUND), 16, 3), np.float32)
+_OUTSIDE_ONLY = np.zeros((len(AROUND), FEATURES, 3), np.float32)
 _OUTSIDE_ONLY[AROUND.index(0), 0, OUTSIDE] = 1
 
 
@@ -199,34 +216,69 @@ def fit_tags(features: np.ndarray, tags: np.ndarray, rounds: int = 150, penalty:
     return TagModel(params[0].reshape(len(AROUND), size, 3).astype(np.float32), params[1].astype(np.float32))
 
 
+#: A text, the (start, end) of its secrets, and the places in characters around which to learn.
+Example = tuple[str, list[tuple[int, int]], list[int]]
+
+
+def _planted(text: str) -> Example:
+    """A part of the text with a made-up secret between two of its words."""
+    rng = random.Random(crc32(text.encode()))
+    at = text.rfind(" ", 0, rng.randrange(len(text) + 1)) + 1
+    size = rng.randint(10, 44)
+    lead = rng.choice(_LEADS if size >= 16 else _LEADS[:6])
+    issuer = "".join(rng.choices(_LOWER, k=3)) + "_" if rng.random() < 0.3 else ""
+    value = issuer + "".join(rng.choices(rng.choice(_ALPHABETS), k=size))
+    before = text[max(at - 400, 0) : at] + lead
+    shown = f"{before}{value} {text[at : at + 400]}"
+    known = [(a, b) for a, _, b in pattern_spans(shown)]
+    return shown, sorted([*known, (len(before), len(before) + len(value))]), [len(before)]
+
+
+def _byte_places(text: str, places: list[int]) -> dict[int, int]:
+    """Where characters begin in the text's UTF-8 form."""
+    order = sorted({0, *places})
+    sizes = [len(text[a:b].encode()) for a, b in zip(order, order[1:])]
+    return dict(zip(order, accumulate(sizes, initial=0)))
+
+
+def _stretches(examples: list[Example]) -> Iterator[dict]:
+    """Features and tags of the words around each place of each example."""
+    texts = texts_of(pa.array([text for text, _, _ in examples], pa.string()))
+    words = words_of(texts, _TABLE)
+    features = _features(texts, words)
+    for i, (text, spans, places) in enumerate(examples):
+        a, b = int(words.bounds[i]), int(words.bounds[i + 1])
+        if b - a < STRETCH:
+            continue
+        at = _byte_places(text, [*places, *(k for span in spans for k in span)])
+        tags = np.zeros(b - a, dtype=np.int64)
+        word = lambda k: min(int(np.searchsorted(words.ends, int(texts.bounds[i]) + at[k], side="right")), b - 1) - a
+        for start, end in spans:
+            first, last = word(start), int(np.searchsorted(words.starts, int(texts.bounds[i]) + at[end])) - a
+            tags[first:last] = np.where(tags[first:last], tags[first:last], INSIDE)
+            tags[first] = BEGIN if first == 0 or tags[first - 1] == OUTSIDE else tags[first]
+        for k in places:
+            low = min(max(word(k) - STRETCH // 2, 0), b - a - STRETCH)
+            yield {"features": features[a + low : a + low + STRETCH].tobytes(), "tags": tags[low : low + STRETCH]}
+
+
 def learn_secrets(docs: DataFrame, sample: int = SAMPLE) -> TagModel:
     """Learns from stretches of words in at most `sample` documents, chosen by a hash of the id.
 
-    Where no document is as long as a stretch, the model tags nothing.
+    Each document gives one stretch of any place, one with a planted secret, and those around harmless
+    text that looks like one and up to EXAMPLES secrets that the patterns find. Where no document is as long as a stretch, the model tags nothing.
     """
 
     def stretches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(source):
-            texts = texts_of(batch.column("text"))
-            words = words_of(texts, _TABLE)
-            features = _features(texts, words)
-            rows = []
-            for i, text in enumerate(batch.column("text").to_pylist()):
-                a, b = int(words.bounds[i]), int(words.bounds[i + 1])
-                if b - a < STRETCH:
-                    continue
-                tags = np.zeros(b - a, dtype=np.int64)
-                first = [a + (7919 * len(text)) % (b - a - STRETCH + 1)]
-                for start, _, end in pattern_spans(text):
-                    low, high = (int(texts.bounds[i]) + len(text[:k].encode()) for k in (start, end))
-                    from_ = int(np.searchsorted(words.ends, low, side="right")) - a
-                    to = int(np.searchsorted(words.starts, high)) - a
-                    tags[from_:to] = np.where(tags[from_:to], tags[from_:to], INSIDE)
-                    tags[from_] = BEGIN if from_ == 0 or tags[from_ - 1] == OUTSIDE else tags[from_]
-                    first.append(min(max(a, a + from_ - STRETCH // 2), b - STRETCH))
-                for k in first:
-                    rows.append({"features": features[k : k + STRETCH].tobytes(), "tags": tags[k - a : k - a + STRETCH]})
-            yield pa.RecordBatch.from_pylist(rows, schema=pa.schema({"features": pa.binary(), "tags": pa.list_(pa.int64())}.items()))
+            examples: list[Example] = []
+            for text in batch.column("text").to_pylist():
+                spans = [(a, b) for a, _, b in pattern_spans(text)]
+                harmless = [m.start() for p in _HARMLESS if (m := p.search(text))]
+                anywhere = crc32(text.encode()) % max(len(text), 1)
+                examples += [(text, spans, [anywhere, *harmless, *(a for a, _ in spans[:EXAMPLES])]), _planted(text)]
+            schema = pa.schema({"features": pa.binary(), "tags": pa.list_(pa.int64())}.items())
+            yield pa.RecordBatch.from_pylist(list(_stretches(examples)), schema=schema)
 
     chosen = docs.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     rows = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text")
@@ -261,11 +313,12 @@ def _scan(column: pa.Array, model: TagModel) -> Iterator[tuple[str, list[Span]]]
         known = pattern_spans(text)
         new = []
         if i in tagged:
-            raw = text.encode()
+            raw, done, end = text.encode(), 0, 0
+            starts, reach = [a for a, _, _ in known], list(accumulate((b for _, _, b in known), max, initial=0))
             for low, high in tagged[i]:
-                start = len(raw[:low].decode())
-                end = start + len(raw[low:high].decode())
-                if all(end <= a or start >= b for a, _, b in known):
+                start = end + len(raw[done:low].decode())
+                done, end = high, start + len(raw[low:high].decode())
+                if reach[bisect_left(starts, end)] <= start:
                     new.append((start, 3, end))
         yield text, sorted(known + new)
 
