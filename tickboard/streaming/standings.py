@@ -1,21 +1,26 @@
 """Provisional results of windows that a stream has begun but not yet published."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickboard.operators.ranking import leaderboard_rows
-from tickboard.operators.windows import means_of_sums
 from tickboard.plans import boards
+from tickboard.streaming.jobs import DEFAULT_DELAY
+from tickboard.streaming.panes import open_means
 
 
 def open_leaderboard(
-    spark: SparkSession, checkpoint: str, n: int = boards.TOP_N, price_scale: int | None = boards.EXACT_SCALE
+    spark: SparkSession,
+    checkpoint: str,
+    n: int = boards.TOP_N,
+    price_scale: int | None = boards.EXACT_SCALE,
+    horizons: Sequence[tuple[int, int, str]] = boards.HORIZONS,
+    delay: str = DEFAULT_DELAY,
 ) -> DataFrame:
-    """Leaderboard rows of all open windows, from the state that a leaderboard stream has saved.
+    """Leaderboard rows of all open windows, from the panes that a leaderboard stream has saved.
 
-    ``checkpoint`` is that of a query started with ``exact_lateness`` and several horizons, and with
-    this ``price_scale``. Its state is only read, so the query can go on from it.
+    ``checkpoint`` is that of a query started with ``closed_panes`` and with this ``price_scale``, these
+    ``horizons`` and this ``delay``. Its panes are only read, so the query can go on from them.
     """
-    state = spark.read.format("statestore").load(checkpoint)
-    sums = state.select("key.*", F.col("value.sum").alias("_sum"), F.col("value.count").alias("_count"))
-    return leaderboard_rows(boards.rank_means(means_of_sums(sums, price_scale), n))
+    return leaderboard_rows(boards.rank_means(open_means(spark, checkpoint, horizons, price_scale, delay), n))
