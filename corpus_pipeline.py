@@ -72,8 +72,8 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Packs all documents into sequences of 1024 token ids; see `pack` for the columns."""
-    return pack(docs, default_path(), end=0)
+    """Packs all documents into sequences of 1024 token ids, each of one language; see `pack` for the columns."""
+    return pack(docs, default_path(), end=0, apart="lang")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

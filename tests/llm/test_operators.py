@@ -320,6 +320,18 @@ def test_languages_are_filled_in_and_chosen(spark, tables):
     assert {r[0] for r in french.where("doc_id % 2 = 1").select("lang").distinct().collect()} == {"fr"}
 
 
+def test_packed_sequences_hold_one_language(spark, tables):
+    """Half of the documents get their language from the first stage."""
+    docs = spark.read.parquet(f"{tables}/documents.parquet").where("text rlike '[a-z]{3}' and lang is not null")
+    hidden = docs.withColumn("lang", F.when(F.col("doc_id") % 2 == 0, F.col("lang")))
+    found = corpus_pipeline.keep_known_languages(spark, hidden, tables).localCheckpoint()
+    pieces = corpus_pipeline.pack_sequences(spark, found, tables).localCheckpoint()
+    mixed = pieces.join(found.select("doc_id", "lang"), "doc_id").groupBy("sequence_id").agg(F.countDistinct("lang").alias("n"), F.sum("length").alias("ids"))
+    assert found.select("lang").distinct().count() > 1
+    assert mixed.where("n <> 1 or ids > 1024").count() == 0
+    assert pieces.select("doc_id").distinct().count() == found.select("doc_id").distinct().count()
+
+
 def test_hash_of_kept_text(spark, tables):
     from tickboard.llm.substring_dedup import substring_dedup
 

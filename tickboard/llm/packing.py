@@ -167,13 +167,14 @@ def with_shards(pieces: DataFrame) -> DataFrame:
     return pieces.mapInArrow(place, pieces.select(*kept).schema.add("shard", "long"))
 
 
-def pack(docs: DataFrame, tokenizer: str, end: int, size: int = 1024) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str, end: int, size: int = 1024, apart: str | None = None) -> DataFrame:
     """Where each piece of each document goes, in sequences of `size` ids.
 
     Every text is encoded and followed by the id `end`. Returns doc_id, start (its ids before the
     piece), length, ids_crc32, doc_tokens, sequence_id and offset; the pieces of a sequence leave
     no gap. Null texts hold only `end`; repeated ids and rows are packed one by one, other columns
-    are ignored, and an empty table gives no piece.
+    are ignored, and an empty table gives no piece. Documents that differ in the column `apart`, such
+    as their language, never share a sequence; nulls count as one value.
     """
 
     def encode(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,12 +189,12 @@ def pack(docs: DataFrame, tokenizer: str, end: int, size: int = 1024) -> DataFra
                 cut = b - (b - a) % size
                 full.append([zlib.crc32(raw[4 * i : 4 * (i + size)]) for i in range(a, cut, size)])
                 rest.append(small[cut:b].tobytes())
-            columns = [batch.column("doc_id"), batch.column("place"), pa.array(np.diff(bounds)), pa.array(full, pa.list_(pa.int64())), pa.array(rest, pa.binary())]
+            columns = [batch.column("doc_id"), batch.column("apart"), batch.column("place"), pa.array(np.diff(bounds)), pa.array(full, pa.list_(pa.int64())), pa.array(rest, pa.binary())]
             columns.append(pa.array([terms[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()))
-            yield pa.record_batch(columns, names=["doc_id", "place", "doc_tokens", "full", "rest", "terms"])
+            yield pa.record_batch(columns, names=["doc_id", "apart", "place", "doc_tokens", "full", "rest", "terms"])
 
     def deal(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("doc_id", "ascending"), ("doc_tokens", "ascending")])
+        table = table.sort_by([("apart", "ascending"), ("doc_id", "ascending"), ("doc_tokens", "ascending")])
         shard = table["shard"][0].as_py() << 32
         tokens = np.asarray(table["doc_tokens"])
         lengths = tokens % size
@@ -205,17 +206,24 @@ def pack(docs: DataFrame, tokenizer: str, end: int, size: int = 1024) -> DataFra
                 for column, x in zip((doc, start, length, crc, sequence, offset), (i, k * size, size, value, shard + n, 0)):
                     column.append(x)
                 n += 1
-        for i, first, take, number, at in fill(np.concatenate(rest), lengths, size):
-            value = zlib.crc32(rest[i][first : first + take].tobytes())
-            for column, x in zip((doc, start, length, crc, sequence, offset), (i, tokens[i] - lengths[i] + first, take, value, shard + n + number, at)):
-                column.append(x)
+        kinds = table["apart"].to_pylist()
+        cuts = [i for i in range(len(kinds)) if i == 0 or kinds[i] != kinds[i - 1]] + [len(kinds)]
+        for a, b in zip(cuts, cuts[1:]):
+            used = 0
+            for i, first, take, number, at in fill(np.concatenate(rest[a:b]), lengths[a:b], size):
+                i, used = a + i, number + 1
+                value = zlib.crc32(rest[i][first : first + take].tobytes())
+                for column, x in zip((doc, start, length, crc, sequence, offset), (i, tokens[i] - lengths[i] + first, take, value, shard + n + number, at)):
+                    column.append(x)
+            n += used
         columns = {"doc_id": table["doc_id"].take(pa.array(doc, pa.int64())), "start": start, "length": length, "ids_crc32": crc}
         columns |= {"doc_tokens": tokens[doc] if doc else [], "sequence_id": sequence, "offset": offset}
         return pa.table({k: v if isinstance(v, pa.ChunkedArray) else pa.array(v, pa.int64()) for k, v in columns.items()})
 
     place = F.xxhash64(F.coalesce(F.col("doc_id"), F.monotonically_increasing_id()), F.length("text"))
-    texts = docs.select(F.col("doc_id").cast("long"), place.alias("place"), F.col("text"))
-    pieces = texts.mapInArrow(encode, "doc_id long, place long, doc_tokens long, full array<long>, rest binary, terms binary")
+    kind = (F.lit(None) if apart is None else F.col(apart)).cast("string").alias("apart")
+    texts = docs.select(F.col("doc_id").cast("long"), kind, place.alias("place"), F.col("text"))
+    pieces = texts.mapInArrow(encode, "doc_id long, apart string, place long, doc_tokens long, full array<long>, rest binary, terms binary")
     pieces = with_shards(settle(pieces, "token-pieces"))
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
     return pieces.groupBy("shard").applyInArrow(deal, schema)
