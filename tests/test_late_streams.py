@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tickboard import schemas
 from tickboard.plans import boards
+from tickboard.session import settings
 from tickboard.sources.sinks import read_result
 from tickboard.sources.tables import read_stream, read_table
 from tickboard.streaming import jobs
@@ -182,3 +183,33 @@ def test_open_windows_are_read_from_the_state_of_a_stopped_stream(spark, source)
     start()
     published = read_result(spark, f"{out}/sink", schemas.LEADERBOARD_ROW).collect()
     assert sorted(map(tuple, published)) == sorted(map(tuple, board.collect()))
+
+
+@pytest.mark.parametrize("every", [1, 600])
+def test_windows_published_together_are_the_same_also_after_a_restart(spark, source, every):
+    """The stream stops after three batches, before all windows that are closed by then are published."""
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = os.path.join(source, "quote_ticks.parquet")
+    for name in ("part-003.parquet", "part-004.parquet"):
+        os.rename(os.path.join(table, name), os.path.join(source, name))
+    for names in ((), ("part-003.parquet", "part-004.parquet")):
+        for name in names:
+            os.rename(os.path.join(source, name), os.path.join(table, name))
+        ticks = read_stream(spark, source, "quote_ticks", max_files_per_trigger=1)
+        wait(jobs.start_leaderboard(ticks, f"{out}/sink", f"{out}/chk", [(60, 10, "1")], n=9, publish_every=every))
+    got = [(r.timestamp, r.symbol) for r in read_result(spark, f"{out}/sink", schemas.LEADERBOARD_ROW).collect()]
+    assert sorted(got) == sorted({(text(end), s) for end, s, _ in counted_pairs(60, 10)})
+    # Only three batches pass a multiple of 600 seconds or are the first.
+    assert len([name for name in os.listdir(f"{out}/sink") if name.startswith("batch=")]) == (5 if every == 1 else 3)
+
+
+def test_state_has_no_more_parts_than_there_are_cores(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = spark.sql("SELECT 1L AS message_id, TIMESTAMP'2025-06-02 00:00:00' AS publish_ts, 'broken' AS value")
+    rows.write.parquet(f"{folder}/quote_messages.parquet")
+    with settings(spark, {"spark.sql.shuffle.partitions": "50"}):
+        query = jobs.start_quarantine(read_stream(spark, folder, "quote_messages"), f"{folder}/bad", f"{folder}/chk", "1 day")
+        wait(query)
+    parts = {o["numShufflePartitions"] for p in query.recentProgress for o in p["stateOperators"]}
+    assert parts and max(parts) <= spark.sparkContext.defaultParallelism
+    assert spark.read.parquet(f"{folder}/bad").count() == 1

@@ -17,10 +17,11 @@ def open_leaderboard(
     price_scale: int | None = boards.EXACT_SCALE,
     horizons: Sequence[tuple[int, int, str]] = boards.HORIZONS,
     delay: str = DEFAULT_DELAY,
+    publish_every: int = 1,
 ) -> DataFrame:
-    """Leaderboard rows of all open windows, from the panes that a leaderboard stream has saved.
+    """Leaderboard rows of all open windows, from the ticks that a leaderboard stream has saved.
 
-    ``checkpoint`` is that of a query started with ``closed_panes`` and with this ``price_scale``, these
-    ``horizons`` and this ``delay``. Its panes are only read, so the query can go on from them.
+    ``checkpoint`` is that of a query started with ``closed_panes`` and with these ``horizons``,
+    this ``delay`` and this ``publish_every``. Its ticks are only read, so the query can go on from them.
     """
-    return leaderboard_rows(boards.rank_means(open_means(spark, checkpoint, horizons, price_scale, delay), n))
+    return leaderboard_rows(boards.rank_means(open_means(spark, checkpoint, horizons, price_scale, delay, publish_every), n))
