@@ -213,3 +213,10 @@ def test_state_has_no_more_parts_than_there_are_cores(spark):
     parts = {o["numShufflePartitions"] for p in query.recentProgress for o in p["stateOperators"]}
     assert parts and max(parts) <= spark.sparkContext.defaultParallelism
     assert spark.read.parquet(f"{folder}/bad").count() == 1
+
+
+def test_only_streams_that_publish_together_write_quick_logs(spark, source):
+    ticks = read_stream(spark, source, "quote_ticks")
+    manager = "spark.sql.streaming.checkpointFileManagerClass"
+    assert manager not in jobs._batch_settings(ticks, 1)
+    assert jobs._batch_settings(ticks, 600)[manager].endswith("FileSystemBasedCheckpointFileManager")
