@@ -45,3 +45,10 @@ def test_corrections_come_from_one_pane_aggregate(ticks):
     board = lambda after: {(r.aggregation_type, r.timestamp, r.symbol): r.average for r in boards.rank_means(tagged_windows(pane_sums(ticks, 10, 4, after), boards.HORIZONS, 4)).select(F.col("aggregation_type"), "timestamp", "symbol", "average").collect()}
     full, live = board(None), board(10)
     assert found == {key for key in full.keys() | live.keys() if full.get(key) != live.get(key)} and found
+
+
+def test_ticks_are_dealt_out_once(ticks):
+    """One exchange takes the ticks to the means of their symbols, another one the few leading means to their windows."""
+    exchanges = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    assert exchanges(boards.leaderboard(ticks)) == 2
+    assert exchanges(boards.tagged_means(ticks)) == 1
