@@ -97,6 +97,22 @@ def test_days_of_a_table_are_replaced(spark):
     assert {r[2][:10] for r in held()} == {"2024-01-01"}
 
 
+def test_all_days_at_once_are_as_a_run_at_the_end_of_each(spark):
+    """Made-up ticks around midnight, some received before it and some after."""
+    midnight = dt.datetime(2025, 6, 3, tzinfo=dt.timezone.utc)
+    after = lambda s: midnight + dt.timedelta(seconds=s)
+    times = [(-700, -690), (-700, 5), (-5, -1), (-5, 0), (-5, 90_000), (20, 30), (20, 86_399), (20, 86_400)]
+    ticks = spark.createDataFrame([(i, after(ts), f"S{i}", 1.0, after(got)) for i, (ts, got) in enumerate(times)], schemas.TICKS)
+    tables = [f"days_{uuid.uuid4().hex}" for _ in range(2)]
+    days = jobs.window_days(ticks)
+    jobs.leaderboard_backfill_job(ticks, tables[0], days, by_midnight=True)
+    for day in days:
+        end = dt.datetime.combine(day, dt.time(), dt.timezone.utc) + dt.timedelta(days=1)
+        jobs.leaderboard_backfill_job(ticks.where(F.col("received_ts") < F.lit(end)), tables[1], [day])
+    together, apart = (sorted(map(tuple, spark.table(t).select("day", "symbol", "average", "timestamp", "aggregation_type").collect())) for t in tables)
+    assert together == apart and len({r[0] for r in apart}) == 2
+
+
 def test_newest_quotes_do_not_depend_on_arrival(spark):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     at = lambda s: START + dt.timedelta(seconds=s)
