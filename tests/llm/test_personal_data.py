@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+from tickboard.llm import personal_data
 from tickboard.llm.boosting import fit_trees, least_margin
 from tickboard.llm.personal_data import find_personal_data, learn_personal_data, pattern_spans
 
@@ -108,3 +109,23 @@ def test_trees_learn_a_joint_condition():
     taken = fresh[trees.margin(fresh) >= least_margin(trees.margin(x[3000:]), y[3000:], 0.9)]
     assert len(taken) > 300 and ((taken[:, 0] > 0.5) & (taken[:, 2] < 0.3)).mean() >= 0.85
     assert least_margin(np.zeros(3), np.ones(3), 0.9) == float("inf")
+
+
+def test_every_document_is_learned_from(spark, monkeypatch):
+    """All examples of 12,000 made-up texts reach the trees and the thresholds."""
+    learned = []
+    monkeypatch.setattr(personal_data, "fit_trees", lambda x, y, times: learned.append(times.sum()) or fit_trees(x, y, times=times))
+    monkeypatch.setattr(personal_data, "least_margin", lambda m, y, p, times: learned.append(times.sum()) or least_margin(m, y, p, times))
+    learn_personal_data(spark.range(12_000).selectExpr("id AS doc_id", "'mail ana@site.example.com today' AS text"))
+    # Each text holds the address itself, its three other spellings and nothing else.
+    assert sum(learned) == 4 * 12_000
+
+
+def test_repeated_rows_count_as_often():
+    rng = np.random.default_rng(4)
+    x, times = rng.integers(0, 9, (500, 3)).astype(float), rng.integers(1, 5, 500)
+    y = (x[:, 0] + x[:, 1] > rng.integers(5, 11, 500)).astype(float)
+    counted = fit_trees(x, y, trees=3, times=times.astype(float)).margin(x)
+    assert np.isfinite(counted).all()
+    every = least_margin(np.repeat(counted, times), np.repeat(y, times), 0.8)
+    assert least_margin(counted, y, 0.8, times.astype(float)) == every

@@ -1,4 +1,4 @@
-"""Gradient-boosted trees for yes-or-no labels, with calibrated probabilities, for bounded samples."""
+"""Gradient-boosted trees for yes-or-no labels, with calibrated probabilities, for few distinct rows, which may count often."""
 
 from __future__ import annotations
 
@@ -29,9 +29,13 @@ class BoostedTrees:
         return total
 
 
-def fit_trees(x: np.ndarray, y: np.ndarray, trees: int = 60, rate: float = 0.2, least: float = 2.0) -> BoostedTrees:
-    """Grows each tree on the slope of the loss that is left; a split needs `least` weight on both sides."""
-    share = (y.sum() + 1) / (len(y) + 2)
+def fit_trees(x: np.ndarray, y: np.ndarray, trees: int = 60, rate: float = 0.2, least: float = 2.0, times: np.ndarray | None = None) -> BoostedTrees:
+    """Grows each tree on the slope of the loss that is left; a split needs `least` weight on both sides.
+
+    Each row counts as often as `times` says, or once.
+    """
+    times = np.ones(len(y)) if times is None else times
+    share = ((y * times).sum() + 1) / (times.sum() + 2)
     base = float(np.log(share / (1 - share)))
     edges = [np.unique(np.quantile(c, np.linspace(0, 1, BINS + 1)[:-1])) for c in x.T] if len(x) else []
     bins = np.stack([np.searchsorted(e, c) for e, c in zip(edges, x.T)], axis=1) if len(x) else None
@@ -40,7 +44,7 @@ def fit_trees(x: np.ndarray, y: np.ndarray, trees: int = 60, rate: float = 0.2,
     leaves, total = np.zeros((trees, inner + 1)), np.full(len(x), base)
     for tree in range(trees if len(x) else 0):
         p = 1 / (1 + np.exp(-total))
-        slope, weight = y - p, p * (1 - p)
+        slope, weight = (y - p) * times, p * (1 - p) * times
         node = np.zeros(len(x), dtype=np.int64)
         for k in range(inner):
             at = np.flatnonzero(node == k)
@@ -59,15 +63,17 @@ def fit_trees(x: np.ndarray, y: np.ndarray, trees: int = 60, rate: float = 0.2,
     return BoostedTrees(features, cuts, leaves, base)
 
 
-def least_margin(margins: np.ndarray, y: np.ndarray, precision: float) -> float:
+def least_margin(margins: np.ndarray, y: np.ndarray, precision: float, times: np.ndarray | None = None) -> float:
     """The margin from which on a row is right with at least that probability, by isotonic regression.
 
     One wrong row is counted below and one above all others, so few rows never look certain.
+    `times` as for `fit_trees`.
     """
     order = np.argsort(margins, kind="stable")
     groups: list[list[float]] = []
-    for margin, right in zip(margins[order].tolist(), y[order].tolist()):
-        groups.append([margin, right, 1.0])
+    times = np.ones(len(y)) if times is None else times
+    for margin, right, n in zip(margins[order].tolist(), y[order].tolist(), times[order].tolist()):
+        groups.append([margin, right * n, n])
         while len(groups) > 1 and groups[-2][1] * groups[-1][2] >= groups[-1][1] * groups[-2][2]:
             _, right, n = groups.pop()
             groups[-1][1] += right

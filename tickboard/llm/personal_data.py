@@ -2,14 +2,15 @@
 
 Patterns find values of known form. Generators that miss little propose further spans, which may
 overlap: other spellings of mail addresses, and every group of neighbouring numbers. Boosted trees
-judge each by its form and its surroundings. They learn from what the patterns find in a bounded
-sample, also written in other common ways. Spans whose score passes the threshold of their kind
+judge each by its form and its surroundings. They learn from what the patterns find in all
+documents, also written in other common ways; Spark counts examples that look the same. Spans whose score passes the threshold of their kind
 are taken, the surest first; the thresholds are calibrated on documents kept out of the training.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,8 +26,6 @@ from tickboard.llm.common import read_documents
 KINDS = ["email", "ip", "card", "phone"]
 EMAIL, IP, CARD, PHONE = range(4)
 
-#: Documents and proposed spans that a model learns from at most.
-SAMPLE, SPANS = 10_000, 60_000
 #: The share of taken spans that should be right.
 PRECISION = 0.9
 
@@ -49,6 +48,9 @@ _COUNTING = re.compile(r"(?i)version|release|page|chapter|section|isbn|order|tot
 
 Span = tuple[int, int, int]
 
+#: Examples to learn from, each with how often it occurs.
+_EXAMPLES = {"kept_out": pa.bool_(), "kind": pa.int32(), "correct": pa.bool_(), "x": pa.list_(pa.int32()), "times": pa.int64()}
+
 
 def _passes_luhn(digits: str) -> bool:
     values = [int(d) for d in reversed(digits)]
@@ -106,7 +108,7 @@ def _adds_up(own: str, kind: int) -> bool:
 
 
 def _features(text: str, span: Span) -> list[float]:
-    """The form of a span and of its surroundings."""
+    """The form of a span and of its surroundings, in coarse steps, so that many spans have the same."""
     start, kind, end = span
     own, before, after = text[start:end], text[max(start - 24, 0) : start], text[end : end + 3]
     groups = [len(g) for g in _DIGITS.findall(own)] or [0]
@@ -114,12 +116,12 @@ def _features(text: str, span: Span) -> list[float]:
     last, first = before[-1:], after[:1]
     return [
         *(kind == k for k in range(4)),
-        len(own), sum(groups), len(groups), max(groups), min(groups), groups[0], groups[-1],
+        min(len(own), 40) // 2, sum(groups), len(groups), max(groups), min(groups), groups[0], groups[-1],
         _adds_up(own, kind), *marks, own[0] == "+", "dot" in own, "(at)" in own or "[at]" in own,
         bool(_DIGITS.search(before[-2:])), bool(_DIGITS.search(after)),
         last.isalnum(), last in "\"'=/#_", first.isalnum(), first in "\"'=/#_",
         bool(_NAMING.search(before)), bool(_COUNTING.search(before)),
-        sum(c.isalpha() for c in before),
+        sum(c.isalpha() for c in before) // 6,
     ]
 
 
@@ -160,8 +162,8 @@ class PersonalDataModel:
         return new
 
 
-def learn_personal_data(docs: DataFrame, sample: int = SAMPLE, spans: int = SPANS, precision: float = PRECISION) -> PersonalDataModel:
-    """Learns from at most `spans` proposed spans of at most `sample` documents, chosen by hashes.
+def learn_personal_data(docs: DataFrame, precision: float = PRECISION) -> PersonalDataModel:
+    """Learns from the proposed spans of all documents, a third of which only calibrate the thresholds.
 
     What a pattern finds is right, and so are its other spellings in the same place, and the value
     next to another number. Other proposals are wrong, also numbers that fail their check. Left open are values that a pattern
@@ -171,12 +173,12 @@ def learn_personal_data(docs: DataFrame, sample: int = SAMPLE, spans: int = SPAN
 
     def examples(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(source):
-            rows = []
+            seen: Counter[tuple] = Counter()
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 known = pattern_spans(text)
 
                 def add(text: str, span: Span, right: bool) -> None:
-                    rows.append({"doc_id": doc, "kind": span[1], "correct": right, "x": _features(text, span)})
+                    seen[doc % 3 == 0, span[1], right, tuple(map(int, _features(text, span)))] += 1
 
                 for start, kind, end in known:
                     add(text, (start, kind, end), True)
@@ -193,22 +195,21 @@ def learn_personal_data(docs: DataFrame, sample: int = SAMPLE, spans: int = SPAN
                 for start, kind, end in set(proposed_spans(text)) - set(known):
                     if any(inside[start:end]) or (0, kind, end - start) not in pattern_spans(text[start:end]):
                         add(text, (start, kind, end), False)
-            schema = {"doc_id": pa.int64(), "kind": pa.int32(), "correct": pa.bool_(), "x": pa.list_(pa.float64())}
-            yield pa.RecordBatch.from_pylist(rows, schema=pa.schema(schema.items()))
-
-    ids = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
-    chosen = ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    found = ids.join(F.broadcast(chosen), "doc_id").mapInArrow(
-        examples, "doc_id long, kind int, correct boolean, x array<double>"
-    )
-    rows = found.orderBy(~F.col("correct"), F.xxhash64("doc_id", "x"), "doc_id", "x").limit(spans).toPandas()
+            rows = [(*example, n) for example, n in seen.items()]
+            columns = zip(*rows) if rows else [[]] * len(_EXAMPLES)
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, _EXAMPLES.values())], names=list(_EXAMPLES))
+
+    texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
+    found = texts.mapInArrow(examples, "kept_out boolean, kind int, correct boolean, x array<int>, times long")
+    keys = ["kept_out", "kind", "correct", "x"]
+    rows = found.groupBy(*keys).agg(F.sum("times").alias("times")).orderBy(*keys).toPandas()
     x = np.array(rows["x"].tolist(), dtype=np.float64) if len(rows) else np.zeros((0, 1))
-    y, kind = rows["correct"].to_numpy(dtype=np.float64), rows["kind"].to_numpy()
-    kept_out = rows["doc_id"].to_numpy() % 3 == 0
-    trees = fit_trees(x[~kept_out], y[~kept_out])
-    margins = trees.margin(x[kept_out])
-    of = [kind[kept_out] == k for k in range(4)]
-    return PersonalDataModel(trees, np.array([least_margin(margins[k], y[kept_out][k], precision) for k in of]))
+    y, times = (rows[c].to_numpy(dtype=np.float64) for c in ("correct", "times"))
+    kind, kept_out = rows["kind"].to_numpy(), rows["kept_out"].to_numpy(dtype=bool)
+    trees = fit_trees(x[~kept_out], y[~kept_out], times=times[~kept_out])
+    margins = trees.margin(x)
+    of = [kept_out & (kind == k) for k in range(4)]
+    return PersonalDataModel(trees, np.array([least_margin(margins[k], y[k], precision, times[k]) for k in of]))
 
 
 def find_personal_data(docs: DataFrame, model: PersonalDataModel) -> DataFrame:
