@@ -10,6 +10,7 @@ from tickboard import schemas
 from tickboard.operators.leaders import leading_spans
 from tickboard.operators.windows import pane_sums, tagged_windows, window_spans
 from tickboard.plans import boards
+from tickboard.session import settings
 
 START = dt.datetime(2025, 6, 2, 5, 30, tzinfo=dt.timezone.utc)
 
@@ -52,3 +53,41 @@ def test_ticks_are_dealt_out_once(ticks):
     exchanges = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
     assert exchanges(boards.leaderboard(ticks)) == 2
     assert exchanges(boards.tagged_means(ticks)) == 1
+
+
+def test_all_means_sort_each_pane_once(spark, ticks):
+    """A task that works out sums holds one row per pane, however many windows and horizons the pane is in."""
+
+    def below(plan):
+        yield plan
+        for i in range(plan.children().size()):
+            yield from below(plan.children().apply(i))
+
+    panes = ticks.select("symbol", F.floor(F.unix_seconds("ts") / 10)).distinct().count()
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        run = boards.tagged_means(ticks)._jdf.queryExecution()
+        assert run.toRdd().count() > 0
+        sort = next(node for node in below(run.executedPlan()) if node.nodeName() == "Sort")
+        rows = next(node for node in below(sort) if node.nodeName() == "Generate")
+    assert rows.metrics().apply("numOutputRows").value() == panes
+
+
+def test_late_and_fine_panes_count_in_the_right_windows(spark):
+    """Sums of panes shorter than any step between windows, some of them late, as added up one by one."""
+    rng = random.Random(8)
+    start = int(START.timestamp())
+    rows = []
+    for _ in range(400):
+        pane = start + 5 * rng.randrange(500)
+        rows.append((f"S{rng.randrange(3)}", pane, pane + rng.choice([5, 5, 5, 30, 65, 200, 1000]), rng.randrange(-9, 99), 1))
+    horizons = [(60, 10, "a"), (300, 20, "b")]
+    want = {}
+    for symbol, pane, first_end, units, _ in rows:
+        for size, slide, tag in horizons:
+            for number in range((pane - size) // slide + 1, pane // slide + 1):
+                if number * slide + size >= first_end:
+                    total, count = want.get((tag, symbol, number), (0, 0))
+                    want[tag, symbol, number] = total + units, count + 1
+    spans = window_spans(spark.createDataFrame(rows, "symbol string, pane_start long, first_end long, _sum long, _count long"), horizons).collect()
+    found = [((r.aggregation_type, r.symbol, number), (r._sum, r._count)) for r in spans for number in range(r.number, r.next)]
+    assert dict(found) == want and len(found) == len(want)

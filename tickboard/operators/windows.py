Sort one row per pane for window means (hopping_means_all)

Symptom: tasks that work out means of hopping windows need a lot of memory for few ticks, and spill once it runs short.
Evidence: each pane became six wide rows, two for each of three window lengths, and a task sorted them all. Over 5 million ticks a task took up to 403 MB for 6 MB of shuffled data.
Fix: a window's sum is now what came until its end less what had left by its start, so one sorted row per pane serves all window lengths.
Effect: at 1 GB of input CPU 1645 -> 1415 s, shuffle 0.67 -> 0.67 GB, spill 1.35 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 130 -> 124 s, peak JVM execution memory of a task 1443 -> 1040 MB; at 6 GB of input CPU 4025 -> 3036 s, shuffle 4.14 -> 4.14 GB, spill 4.01 -> 0.00 GB, read 3.21 -> 3.21 GB, longest task 69 -> 50 s, peak JVM execution memory of a task 1275 -> 638 MB; with hot keys, at 1 GB of input CPU 1453 -> 1333 s, shuffle 0.65 -> 0.65 GB, spill 1.35 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 125 -> 117 s, peak JVM execution memory of a task 1443 -> 1040 MB.

@@ -4,9 +4,9 @@ Windows are half-open ``[start, end)`` and aligned to the Unix epoch, as built b
 ``pyspark.sql.functions.window``. A hopping window of 15 minutes every 10 seconds
 puts each tick in 90 windows. On bounded input the ticks are first reduced to a
 (sum, count) per symbol and pane, the pane being the greatest common divisor of
-size and slide. A pane then enters the running sum of its symbol at the first
-window that holds it and leaves after the last one, so each window length takes two
-rows per pane, not 90. Ticks are shuffled once, to the task that works out the means of
+size and slide. The sum of a window is what came until its end less what had left
+by its start, so all window lengths are worked out from one sorted row per pane,
+not 90. Ticks are shuffled once, to the task that works out the means of
 their symbol, and become panes there.
 
 Streams have three forms. ``tickboard.streaming.panes`` keeps only recent ticks and
@@ -93,42 +93,70 @@ def _window(number: Column, size: Column, slide: Column) -> Column:
     return F.struct(F.timestamp_seconds(start).alias("start"), F.timestamp_seconds(start + size).alias("end"))
 
 
+def _changes(panes: DataFrame, step: int) -> DataFrame:
+    """When the ticks of panes come into windows and leave them, for windows that start and end at multiples of ``step``.
+
+    Windows hold what ``came`` until their end and had not ``left`` by their start. A pane has one row
+    ``at`` the same time for both, unless its ticks were late: then windows of at most ``late`` seconds
+    had all closed before, and never hold them.
+    """
+    came, left = F.ceil(F.col("first_end") / F.lit(step)) * step, (F.floor(F.col("pane_start") / F.lit(step)) + 1) * step
+    timed = panes.select("symbol", "block", came.alias("came"), left.alias("left"), (came - left).alias("late"), _SUM, _COUNT)
+    times = F.when(F.col("late") > 0, F.array("came", "left")).otherwise(F.array("came"))
+    part = lambda kind, column: F.when(F.col(kind) == F.col("at"), F.col(column)).otherwise(0).alias(kind + column)
+    parts = [part(kind, column) for kind in ("came", "left") for column in (_SUM, _COUNT)]
+    return timed.withColumn("at", F.explode(times)).select("symbol", "block", "at", "late", *parts)
+
+
 def window_spans(panes: DataFrame, horizons: Sequence[tuple[int, int, str]]) -> DataFrame:
     """Exact sums of all windows, as stretches of windows in a row with the same sum.
 
     Columns are aggregation_type, size, slide, symbol, block, number and next, the numbers of the first
     window and of the one after the last, _sum and _count. Sizes and slides must be pane multiples.
 
-    Windows are numbered by start and cut into blocks by end, so that one task holds a symbol's sums of
-    one block only. Panes are dealt out by symbol and block once for all horizons.
+    Windows are numbered by start and cut into blocks by end, so that one task holds a symbol's panes of
+    one block only. It sorts one row per pane for all horizons: a window's sum is what came until its end
+    less what had left by its start, and both only ever grow.
     """
-    kinds = [F.struct(F.lit(tag).alias("aggregation_type"), F.lit(size).alias("size"), F.lit(slide).alias("slide")) for size, slide, tag in horizons]
-    first = F.greatest(
-        F.floor((F.col("pane_start") - F.col("size")) / F.col("slide")) + 1,
-        F.ceil((F.col("first_end") - F.col("size")) / F.col("slide")),
-    )
-    last = F.floor(F.col("pane_start") / F.col("slide"))
     longest = max(size for size, _, _ in horizons)
     blocks = F.sequence(F.floor(F.col("pane_start") / F.lit(BLOCK)), F.floor((F.col("pane_start") + longest) / F.lit(BLOCK)))
     dealt = panes.select("symbol", "pane_start", "first_end", _SUM, _COUNT, F.explode(blocks).alias("block")).repartition("symbol", "block")
-    dealt = merge_panes(dealt, "block")
-    of_window = ["aggregation_type", "size", "slide", "symbol", "block"]
-    each = dealt.select("symbol", "block", "pane_start", "first_end", _SUM, _COUNT, F.inline(F.array(*kinds)))
-    block_start, block_end = (F.ceil(((F.col("block") + i) * BLOCK - F.col("size")) / F.col("slide")) for i in (0, 1))
-    spans = each.select(*of_window, F.greatest(first, block_start).alias("first"), last.alias("last"), block_end.alias("end"), _SUM, _COUNT)
-    enters = F.struct(F.col("first").alias("number"), F.col(_SUM), F.col(_COUNT))
-    leaves = F.struct((F.col("last") + 1).alias("number"), F.negative(_SUM).alias(_SUM), F.negative(_COUNT).alias(_COUNT))
-    changes = spans.where("first <= last").select(*of_window, "end", F.inline(F.array(enters, leaves))).where("number < end")
-    order = Window.partitionBy("aggregation_type", "symbol", "block").orderBy("number")
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # Between two changes the sums stay as they are; of equal numbers only the last one's count.
-    return changes.select(
-        *of_window,
-        "number",
-        F.coalesce(F.lead("number").over(order), "end").alias("next"),
-        F.sum(_SUM).over(so_far).alias(_SUM),
-        F.sum(_COUNT).over(so_far).alias(_COUNT),
-    ).where((F.col("next") > F.col("number")) & (F.col(_COUNT) > 0))
+    at, block_start, block_end = F.col("at"), F.col("block") * BLOCK, (F.col("block") + 1) * BLOCK
+    order = Window.partitionBy("symbol", "block").orderBy("at")
+    running: dict[str, Column] = {}
+
+    def until(seconds: int, name: str, value: Column) -> Column:
+        """An aggregate of all rows up to so many seconds after the row's time."""
+        running[f"{name}_{seconds}"] = value.over(order.rangeBetween(Window.unboundedPreceding, seconds))
+        return F.col(f"{name}_{seconds}")
+
+    # The first time of a change that is more than so many seconds after the row's.
+    after = lambda seconds: F.coalesce(until(seconds, "after", F.max("following")), until(0, "first", F.min("at")))
+
+    def span(size: int, slide: int, tag: str, later: int) -> Column:
+        """The windows with the same sum as the one that ends ``later`` seconds after the row's time."""
+        held = lambda name: F.sum(F.when(F.col("late") < size, F.col(name)))
+        total = lambda name, seconds: F.coalesce(until(seconds, f"{name}_{size}", held(name)), F.lit(0))
+        number = lambda end: F.ceil((end - size) / F.lit(slide))
+        stop = F.least(after(later), after(later - size) + size, block_end)
+        # Another row may begin the same stretch at its own time.
+        own = F.lit(True) if later == 0 else until(later, "latest", F.max("at")) < at + later
+        return F.struct(
+            F.lit(tag).alias("aggregation_type"),
+            F.lit(size).alias("size"),
+            F.lit(slide).alias("slide"),
+            number(F.greatest(at + later, block_start)).alias("number"),
+            F.when(own, number(stop)).alias("next"),
+            *((total(f"came{c}", later) - total(f"left{c}", later - size)).alias(c) for c in (_SUM, _COUNT)),
+        )
+
+    changes = _changes(merge_panes(dealt, "block"), common_pane(horizons))
+    changes = changes.withColumn("following", F.coalesce(F.lead("at").over(order), block_end))
+    # Sums change at a row's time, and again for the windows that start then.
+    spans = [span(*horizon, later) for horizon in horizons for later in (0, horizon[0])]
+    # Of rows with the same time only the last one counts.
+    each = changes.withColumns(running).where("following > at").select("symbol", "block", F.inline(F.array(*spans)))
+    return each.where((F.col("next") > F.col("number")) & (F.col(_COUNT) > 0))
 
 
 def tagged_windows(
