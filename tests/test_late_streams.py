@@ -8,10 +8,12 @@ watermark closes every earlier window.
 import datetime as dt
 import os
 import tempfile
+from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from tickboard import schemas
@@ -203,6 +205,23 @@ def test_windows_published_together_are_the_same_also_after_a_restart(spark, sou
     assert len([name for name in os.listdir(f"{out}/sink") if name.startswith("batch=")]) == (5 if every == 1 else 3)
 
 
+def test_kept_ticks_are_read_again_only_while_open_windows_need_them(spark, source, monkeypatch):
+    """Windows are published up to second 600 and at the end; each time only the latest ticks are kept on."""
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    reads, parquet = Counter(), DataFrameReader.parquet
+
+    def counted(reader, *paths, **options):
+        reads.update(os.path.basename(path) for path in paths)
+        return parquet(reader, *paths, **options)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", counted)
+    ticks = read_stream(spark, source, "quote_ticks", max_files_per_trigger=1)
+    wait(jobs.start_leaderboard(ticks, f"{out}/sink", f"{out}/chk", [(60, 10, "1")], n=9, publish_every=600))
+    assert reads == {"batch=0": 2, "open=0": 1, "batch=1": 2, "open=1": 1, "batch=2": 1, "batch=3": 1, "batch=4": 2}
+    got = [(r.timestamp, r.symbol) for r in read_result(spark, f"{out}/sink", schemas.LEADERBOARD_ROW).collect()]
+    assert sorted(got) == sorted({(text(end), s) for end, s, _ in counted_pairs(60, 10)})
+
+
 def test_state_has_no_more_parts_than_there_are_cores(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     rows = spark.sql("SELECT 1L AS message_id, TIMESTAMP'2025-06-02 00:00:00' AS publish_ts, 'broken' AS value")
